@@ -65,12 +65,12 @@ def city_profiles(summary: DataFrame) -> DataFrame:
         F.avg("distance_km").alias("mean_distance_km"),
         F.avg("safety_score").alias("mean_safety"),
     )
-    # The city table has one row per city; its maxima form a one-row table.
-    tops = per_city.agg(
-        F.max("mean_rent").alias("top_rent"), F.max("mean_meal_price").alias("top_meal"),
-        F.max("mean_distance_km").alias("top_distance"),
-    )
-    scored = per_city.crossJoin(F.broadcast(tops))
+    # The maxima over cities are three scalars, attached to every city row.
+    tops = Window.partitionBy(F.lit(0))
+    scored = per_city.withColumns({
+        "top_rent": F.max("mean_rent").over(tops), "top_meal": F.max("mean_meal_price").over(tops),
+        "top_distance": F.max("mean_distance_km").over(tops),
+    })
 
     def score(x, top):
         return round_even(F.lit(100.0) - F.lit(100.0) * F.col(x) / F.greatest(F.col(top), F.lit(1.0)), 1)
