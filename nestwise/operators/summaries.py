@@ -18,6 +18,15 @@ SUMMARY_MEANS = [
 SUMMARY_COLUMNS = [*SUMMARY_KEYS, "listing_count", *SUMMARY_MEDIANS, *SUMMARY_MEANS]
 
 
+def exact_mean(c: str) -> F.Column:
+    """Mean summed as a decimal, so the result does not depend on summation order.
+
+    Inputs carry at most a few decimals, so the decimal sum is exact and the
+    rounded outputs built on these means are the same on every run and engine.
+    """
+    return F.avg(F.col(c).cast("decimal(24,6)")).cast("double")
+
+
 def area_summary(features: DataFrame) -> DataFrame:
     """One row per (city, area, work_location): medians, means and the listing count.
 
@@ -26,7 +35,7 @@ def area_summary(features: DataFrame) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("listing_count")]
     aggs += [F.median(F.col(c).cast("double")).alias(c) for c in SUMMARY_MEDIANS]
-    aggs += [F.avg(c).alias(c) for c in SUMMARY_MEANS]
+    aggs += [exact_mean(c).alias(c) for c in SUMMARY_MEANS]
     return features.where(F.col("city").isNotNull() & F.col("area").isNotNull()
                           & F.col("work_location").isNotNull()) \
         .groupBy(*SUMMARY_KEYS).agg(*aggs).select(*SUMMARY_COLUMNS)
@@ -46,13 +55,13 @@ def area_summary_by_area(features: DataFrame, work_location: str | None = None,
         F.min("work_location").alias("work_location"),
         F.count(F.lit(1)).alias("listing_count"),
         F.median(F.col("size_sqft")).alias("size_sqft"),
-        F.avg("avg_meal_price").alias("avg_meal_price"),
-        F.avg("distance_km").alias("distance_km"),
-        F.avg("safety_score").alias("safety_score"),
-        F.avg("overall_score").alias("overall_score"),
+        exact_mean("avg_meal_price").alias("avg_meal_price"),
+        exact_mean("distance_km").alias("distance_km"),
+        exact_mean("safety_score").alias("safety_score"),
+        exact_mean("overall_score").alias("overall_score"),
     ]
     if with_rent:
-        aggs.append(F.avg("actual_rent").alias("actual_rent"))
+        aggs.append(exact_mean("actual_rent").alias("actual_rent"))
     return src.where(F.col("city").isNotNull() & F.col("area").isNotNull()).groupBy("city", "area").agg(*aggs)
 
 

@@ -113,10 +113,10 @@ summary AS (
   SELECT city, area, work_location, count(*) AS listing_count,
     median(size_sqft) AS size_sqft, median(CAST(furnishing_code AS DOUBLE)) AS furnishing_code,
     median(CAST(traffic_code AS DOUBLE)) AS traffic_code,
-    avg(avg_meal_price) AS avg_meal_price, avg(accident_count) AS accident_count, avg(crime_count) AS crime_count,
-    avg(police_station_count) AS police_station_count, avg(congestion_index) AS congestion_index,
-    avg(distance_km) AS distance_km, avg(safety_score) AS safety_score, avg(risk_index) AS risk_index,
-    avg(traffic_score) AS traffic_score, avg(overall_score) AS overall_score,
-    avg(accessibility_score) AS accessibility_score, avg(actual_rent) AS actual_rent
+    CAST(avg(CAST(avg_meal_price AS DECIMAL(24,6))) AS DOUBLE) AS avg_meal_price, CAST(avg(CAST(accident_count AS DECIMAL(24,6))) AS DOUBLE) AS accident_count, CAST(avg(CAST(crime_count AS DECIMAL(24,6))) AS DOUBLE) AS crime_count,
+    CAST(avg(CAST(police_station_count AS DECIMAL(24,6))) AS DOUBLE) AS police_station_count, CAST(avg(CAST(congestion_index AS DECIMAL(24,6))) AS DOUBLE) AS congestion_index,
+    CAST(avg(CAST(distance_km AS DECIMAL(24,6))) AS DOUBLE) AS distance_km, CAST(avg(CAST(safety_score AS DECIMAL(24,6))) AS DOUBLE) AS safety_score, CAST(avg(CAST(risk_index AS DECIMAL(24,6))) AS DOUBLE) AS risk_index,
+    CAST(avg(CAST(traffic_score AS DECIMAL(24,6))) AS DOUBLE) AS traffic_score, CAST(avg(CAST(overall_score AS DECIMAL(24,6))) AS DOUBLE) AS overall_score,
+    CAST(avg(CAST(accessibility_score AS DECIMAL(24,6))) AS DOUBLE) AS accessibility_score, CAST(avg(CAST(actual_rent AS DECIMAL(24,6))) AS DOUBLE) AS actual_rent
   FROM features GROUP BY city, area, work_location
 )
