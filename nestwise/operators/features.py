@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestwise.functions.columns import round_even
-from nestwise.operators.cleaning import impute_medians, impute_modes, label_codes, encode_labels
+from nestwise.operators.cleaning import encode_labels
 from nestwise.operators.common import bounded_broadcast
 from nestwise.sources.tables import NUMERIC_TEXT_COLUMNS
 
@@ -68,9 +68,18 @@ def build_features(listings: DataFrame, outlets: DataFrame) -> tuple[DataFrame,
     Returns the table (contract columns plus ``house_type``, ``area_price``
     and ``matched``) and the label-to-code mapping per category.
     """
-    codes = label_codes(listings, list(CATEGORY_CODE_COLUMNS))
-    filled = impute_modes(listings, list(CATEGORY_CODE_COLUMNS))
-    filled = impute_medians(filled, NUMERIC_TEXT_COLUMNS)
+    cats = list(CATEGORY_CODE_COLUMNS)
+    # One pass for all fill values: observed labels, modes and medians.
+    stats = listings.agg(
+        *[F.array_sort(F.collect_set(c)).alias(f"labels_{c}") for c in cats],
+        *[F.mode(c, True).alias(f"mode_{c}") for c in cats],
+        *[F.median(c).alias(f"median_{c}") for c in NUMERIC_TEXT_COLUMNS],
+    ).collect()[0]
+    codes = {c: list(stats[f"labels_{c}"] or []) for c in cats}
+    filled = listings.withColumns({
+        **{c: F.coalesce(F.col(c), F.lit(stats[f"mode_{c}"]).cast("string")) for c in cats},
+        **{c: F.coalesce(F.col(c), F.lit(stats[f"median_{c}"]).cast("double")) for c in NUMERIC_TEXT_COLUMNS},
+    })
     coded = encode_labels(filled, codes)
     coded = coded.withColumnsRenamed({f"{c}_code": v for c, v in CATEGORY_CODE_COLUMNS.items()})
     scored = risk_scores(coded.withColumn("safety_score", F.col("actual_safety_score")))

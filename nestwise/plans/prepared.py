@@ -48,10 +48,7 @@ class Prepared:
     # listings -------------------------------------------------------------
     def typed_listings(self) -> DataFrame:
         """All listings typed and tagged with a reject reason (null when valid)."""
-        def build():
-            typed = normalize_listing_fields(self.raw("listings")).withColumn("reason", listing_reject_reason())
-            return materialize(typed, "typed-listings")
-        return self._memo("typed_listings", build)
+        return normalize_listing_fields(self.raw("listings")).withColumn("reason", listing_reject_reason())
 
     def listing_quarantine(self) -> DataFrame:
         return self.typed_listings().where(F.col("reason").isNotNull())
@@ -64,23 +61,24 @@ class Prepared:
             return materialize(dd.select(*CLEAN_LISTING_COLUMNS), "dedup-listings")
         return self._memo("deduped_listings", build)
 
-    def _ingest(self):
-        counts = StageCounts()
-        typed = self.typed_listings()
-        n_read = typed.count()
-        counts.add("read", n_read, n_read)
-        n_valid = typed.where(F.col("reason").isNull()).count()
-        counts.add("validation", n_read, n_valid)
-        dd = self.deduped_listings()
-        counts.add("de-duplication", n_valid, dd.count())
-        clean = iqr_filter(dd, IQR_COLUMNS, counts=counts, stage_names=STAGE_NAMES[3:])
-        return materialize(clean, "clean-listings"), counts
-
     def clean_listings(self) -> DataFrame:
-        return self._memo("ingest", self._ingest)[0]
+        """De-duplicated listings inside the size, rent and distance fences."""
+        return self._memo("clean_listings", lambda: materialize(
+            iqr_filter(self.deduped_listings(), IQR_COLUMNS), "clean-listings"))
 
     def cleaning_counts(self) -> StageCounts:
-        return self._memo("ingest", self._ingest)[1]
+        """Rows in and out of every cleaning stage (computed only when asked for)."""
+        def build():
+            counts = StageCounts()
+            n_read = self.raw("listings").count()
+            counts.add("read", n_read, n_read)
+            n_valid = self.typed_listings().where(F.col("reason").isNull()).count()
+            counts.add("validation", n_read, n_valid)
+            dd = self.deduped_listings()
+            counts.add("de-duplication", n_valid, dd.count())
+            iqr_filter(dd, IQR_COLUMNS, counts=counts, stage_names=STAGE_NAMES[3:])
+            return counts
+        return self._memo("cleaning_counts", build)
 
     # outlets --------------------------------------------------------------
     def _outlets(self):
