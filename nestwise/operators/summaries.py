@@ -24,7 +24,8 @@ def exact_mean(c: str) -> F.Column:
     Inputs carry at most a few decimals, so the decimal sum is exact and the
     rounded outputs built on these means are the same on every run and engine.
     """
-    return F.avg(F.col(c).cast("decimal(24,6)")).cast("double")
+    total = F.sum(F.col(c).cast("decimal(24,6)")).cast("double")
+    return F.try_divide(total, F.count(F.col(c)).cast("double"))
 
 
 def area_summary(features: DataFrame) -> DataFrame:

@@ -113,10 +113,10 @@ summary AS (
   SELECT city, area, work_location, count(*) AS listing_count,
     median(size_sqft) AS size_sqft, median(CAST(furnishing_code AS DOUBLE)) AS furnishing_code,
     median(CAST(traffic_code AS DOUBLE)) AS traffic_code,
-    CAST(avg(CAST(avg_meal_price AS DECIMAL(24,6))) AS DOUBLE) AS avg_meal_price, CAST(avg(CAST(accident_count AS DECIMAL(24,6))) AS DOUBLE) AS accident_count, CAST(avg(CAST(crime_count AS DECIMAL(24,6))) AS DOUBLE) AS crime_count,
-    CAST(avg(CAST(police_station_count AS DECIMAL(24,6))) AS DOUBLE) AS police_station_count, CAST(avg(CAST(congestion_index AS DECIMAL(24,6))) AS DOUBLE) AS congestion_index,
-    CAST(avg(CAST(distance_km AS DECIMAL(24,6))) AS DOUBLE) AS distance_km, CAST(avg(CAST(safety_score AS DECIMAL(24,6))) AS DOUBLE) AS safety_score, CAST(avg(CAST(risk_index AS DECIMAL(24,6))) AS DOUBLE) AS risk_index,
-    CAST(avg(CAST(traffic_score AS DECIMAL(24,6))) AS DOUBLE) AS traffic_score, CAST(avg(CAST(overall_score AS DECIMAL(24,6))) AS DOUBLE) AS overall_score,
-    CAST(avg(CAST(accessibility_score AS DECIMAL(24,6))) AS DOUBLE) AS accessibility_score, CAST(avg(CAST(actual_rent AS DECIMAL(24,6))) AS DOUBLE) AS actual_rent
+    CAST(sum(CAST(avg_meal_price AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(avg_meal_price) AS DOUBLE), 0) AS avg_meal_price, CAST(sum(CAST(accident_count AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(accident_count) AS DOUBLE), 0) AS accident_count, CAST(sum(CAST(crime_count AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(crime_count) AS DOUBLE), 0) AS crime_count,
+    CAST(sum(CAST(police_station_count AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(police_station_count) AS DOUBLE), 0) AS police_station_count, CAST(sum(CAST(congestion_index AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(congestion_index) AS DOUBLE), 0) AS congestion_index,
+    CAST(sum(CAST(distance_km AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(distance_km) AS DOUBLE), 0) AS distance_km, CAST(sum(CAST(safety_score AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(safety_score) AS DOUBLE), 0) AS safety_score, CAST(sum(CAST(risk_index AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(risk_index) AS DOUBLE), 0) AS risk_index,
+    CAST(sum(CAST(traffic_score AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(traffic_score) AS DOUBLE), 0) AS traffic_score, CAST(sum(CAST(overall_score AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(overall_score) AS DOUBLE), 0) AS overall_score,
+    CAST(sum(CAST(accessibility_score AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(accessibility_score) AS DOUBLE), 0) AS accessibility_score, CAST(sum(CAST(actual_rent AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST(count(actual_rent) AS DOUBLE), 0) AS actual_rent
   FROM features GROUP BY city, area, work_location
 )

@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from nestwise.plans import preparation, search, serving
+from nestwise.plans import models, preparation, search, serving
 from nestwise.plans.reference_sql import reference_sql
 
 from tests.helpers import duck, same_rows
 
 JOBS = {}
-for module in (preparation, serving, search):
+for module in (preparation, serving, search, models):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
