@@ -1,14 +1,12 @@
-"""Session helpers: a tuned local session for tests and a shared scratch area.
+"""Session helpers: a tuned local session and a shared scratch area for intermediate tables.
 
 Intermediate tables are written under the folder named by the session's
-``spark.checkpoint.dir`` (a shared file system on a cluster).  Only when that
-setting is absent, as in a local test session, does the library pick a fresh
-local folder of its own.
+``spark.checkpoint.dir`` (a shared file system on a cluster).  Only a local
+session that leaves this setting out gets a fresh local folder of its own.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,18 +33,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset (a local
-    session), a new local folder is created and registered as the checkpoint
-    directory.
+    Reads ``spark.checkpoint.dir``, then the context's checkpoint directory.
+    When both are unset, a local session gets a new temporary folder; a
+    cluster session gets an error, since its executors share no local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="nestwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -67,12 +65,4 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", "").replace("file:", ""))
+    return spark.read.schema(df.schema).parquet(path)
