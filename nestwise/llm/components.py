@@ -1,0 +1,35 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nestwise.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every linked node; the component is its smallest node.
+
+    ``links`` has two long columns, ``a`` and ``b``.  Each round first links the
+    larger neighbours of every node to the smallest one around it, then does the
+    same for the smaller neighbours; the links become stars after a number of
+    rounds that grows with the logarithm of the graph.  Minima are pre-aggregated,
+    and each round is written to shared storage, so a lost executor costs no more
+    than one round.
+    """
+    links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "links")
+    state = None
+    while True:
+        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
+        if found == state or not found[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        state = found
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = materialize(smaller.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), "links")
