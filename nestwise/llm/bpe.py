@@ -1,9 +1,9 @@
 """Byte-level BPE: encode whole texts to token ids and decode them back.
 
-Each word is merged in a contiguous rank array: the boundaries of its parts and
-the ranks of neighbouring parts lie side by side in two short lists.  The
-smallest rank is found by a scan, its boundary is deleted and the two
-neighbouring ranks are looked up again.  Words longer than ``LONG_WORD`` bytes
+Each word is merged in a contiguous rank array: its parts, and for each boundary
+between two parts the rank of merging across it, lie in two short lists.  The
+smallest rank is found by a scan, its boundary is deleted and the ranks of the two
+neighbouring boundaries are looked up again.  Words longer than ``LONG_WORD`` bytes
 use a heap over the same ranks, as repeated scans would take quadratic time;
 both give the same parts.
 
@@ -30,7 +30,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LONG_WORD = 200
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+BITS = 20  # enough for a token id
+MASK = (1 << BITS) - 1
 NO_MERGE = 1 << 60
 
 # How byte-level vocabularies cut a text into words before merging.
@@ -51,18 +53,22 @@ class ByteCodec:
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         byte_of = byte_characters()
-        as_bytes = lambda token: bytes(byte_of[c] for c in token)
-        self.id_of = {as_bytes(token): i for token, i in spec["model"]["vocab"].items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.rank_of = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
+        vocab = spec["model"]["vocab"]
+        self.byte_ids = [vocab[c] for c, _ in sorted(byte_of.items(), key=lambda x: x[1])]
+        # rank and merged id of two neighbouring parts, as one number that sorts by rank
+        self.across: dict[int, int] = {}
+        for rank, pair in enumerate(spec["model"]["merges"]):
+            left, right = pair if isinstance(pair, list) else pair.split(" ")
+            self.across[vocab[left] << BITS | vocab[right]] = rank << BITS | vocab[left + right]
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.special = {text: array("I", [i]).tobytes() for text, i in special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") \
             if special else None
-        size = 1 + max([*self.id_of.values(), *special.values()])
-        self.bytes_of = [b""] * size
-        for token, i in [*self.id_of.items(), *((t.encode(), i) for t, i in special.items())]:
-            self.bytes_of[i] = token
+        self.bytes_of = [b""] * (1 + max([*vocab.values(), *special.values()]))
+        for token, i in vocab.items():
+            self.bytes_of[i] = bytes(byte_of[c] for c in token)
+        for token, i in special.items():
+            self.bytes_of[i] = token.encode()
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -78,60 +84,55 @@ class ByteCodec:
         return b"".join(map(self.bytes_of.__getitem__, tokens)).decode("utf-8", "replace")
 
     def _plain(self, text: str) -> bytes:
-        known, out = self.known, []
-        for word in WORD.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.merge(word.encode())
-                if len(word) <= LONG_WORD:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        words = WORD.findall(text)
+        if new := set(words).difference(self.known):
+            if len(self.known) > CACHED_WORDS:
+                self.known, new = {}, set(words)
+            self.known.update([(word, self.merge(word.encode())) for word in new])
+        return b"".join(map(self.known.__getitem__, words))
 
     def merge(self, word: bytes) -> bytes:
-        bounds = self._merge_short(word) if len(word) <= LONG_WORD else self._merge_long(word)
-        return array("I", [self.id_of[word[a:b]] for a, b in zip(bounds, bounds[1:])]).tobytes()
+        parts = [self.byte_ids[b] for b in word]
+        return array("I", self._merge_short(parts) if len(parts) <= LONG_WORD else self._merge_long(parts)).tobytes()
 
-    def _merge_short(self, word: bytes) -> list[int]:
-        rank = self.rank_of.get
-        bounds = list(range(len(word) + 1))
-        ranks = [rank((word[i:i + 1], word[i + 1:i + 2]), NO_MERGE) for i in range(len(word) - 1)]
+    def _merge_short(self, parts: list[int]) -> list[int]:
+        """``ranks`` has one entry for each boundary between two parts: the rank of merging across it."""
+        rank = self.across.get
+        ranks = [rank(a << BITS | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) != NO_MERGE:
             at = ranks.index(least)
-            del bounds[at + 1], ranks[at]
+            parts[at] = whole = least & MASK
+            del ranks[at], parts[at + 1]
             if at:
-                a, b, c = bounds[at - 1:at + 2]
-                ranks[at - 1] = rank((word[a:b], word[b:c]), NO_MERGE)
+                ranks[at - 1] = rank(parts[at - 1] << BITS | whole, NO_MERGE)
             if at < len(ranks):
-                a, b, c = bounds[at:at + 3]
-                ranks[at] = rank((word[a:b], word[b:c]), NO_MERGE)
-        return bounds
-
-    def _merge_long(self, word: bytes) -> list[int]:
-        """The same merges from a heap of (rank, start); an entry counts only while its two parts still stand."""
-        rank, size = self.rank_of.get, len(word)
-        end = list(range(1, size + 1))  # of the part that starts here; 0: no part starts here
-        before = list(range(-1, size - 1))
+                ranks[at] = rank(whole << BITS | parts[at + 1], NO_MERGE)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same merges from a heap of (rank, place); an entry counts only while both of its parts still stand."""
+        size = len(parts)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         heap: list[tuple[int, int, int, int]] = []
 
         def offer(a: int) -> None:
-            if a >= 0 and (b := end[a]) < size:
-                if (r := rank((word[a:b], word[b:end[b]]), NO_MERGE)) != NO_MERGE:
-                    heapq.heappush(heap, (r, a, b, end[b]))
+            if a >= 0 and (b := after[a]) < size:
+                if (found := self.across.get(parts[a] << BITS | parts[b])) is not None:
+                    heapq.heappush(heap, (found, a, parts[a], parts[b]))
 
         for a in range(size - 1):
             offer(a)
         while heap:
-            _, a, b, c = heapq.heappop(heap)
-            if end[a] == b and end[b] == c:
-                end[a], end[b] = c, 0
-                if c < size:
-                    before[c] = a
+            found, a, left, right = heapq.heappop(heap)
+            b = after[a]
+            if b < size and parts[a] == left and parts[b] == right:
+                parts[a], parts[b] = found & MASK, -1
+                after[a] = after[b]
+                if after[a] < size:
+                    before[after[a]] = a
                 offer(before[a])
                 offer(a)
-        return [a for a in range(size) if end[a]] + [size]
+        return [p for p in parts if p >= 0]
 
 
 @lru_cache(maxsize=4)

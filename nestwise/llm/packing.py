@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -32,7 +33,9 @@ from pyspark.sql import functions as F
 from nestwise.llm.common import whole_text
 from nestwise.session import materialize
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+LATIN_END = "\u0250"  # below it, letters are the same in every version of Unicode
+JOINED_MARKS = re.compile(r"(?:[^\w\s]|_)[,.] ")  # marks that form one token with the comma or full stop
 PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                    ("ids_crc32", pa.int64()), ("offset", pa.int64())])
 BIN = "used long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>>"
@@ -41,33 +44,64 @@ BIN = "used long, pieces array<struct<doc_id:long,piece:int,start:long,length:lo
 class WordTokenizer:
     """Token ids of whole texts, remembered by word.
 
-    For vocabularies whose words never cross a space: a text is cut at spaces
-    and line ends, and only words not met before go through the tokenizer.
+    For vocabularies that ignore case and whose words never cross a space: a text
+    is cut at spaces and line ends, and only words not met before go through the
+    tokenizer.  Western texts are put in lower case and parted from commas and full
+    stops first, which leaves fewer different words.  Lower-case Latin words need no
+    normalising; they go through in one string, and the marks for word ends tell
+    their ids apart.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        from tokenizers import Tokenizer, normalizers
+        self.tokenizer, self.plain = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        for tokenizer in (self.tokenizer, self.plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.plain.normalizer = normalizers.Sequence([])
+        names = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(names.values()) + 1, bool)
+        self.ends_word[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = list({w for w in words if w not in known})
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-                new = list({w for w in words if w})
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-            return b"".join([known[w] for w in words])
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; new words of all texts are met at once."""
+        cut = [self.words(text) for text in texts]
+        if new := set().union(*cut).difference(self.known):
+            if len(self.known) > CACHED_WORDS:
+                self.known, new = {"": b""}, set().union(*cut) - {""}
+            self._learn(new)
+        for words in cut:
+            yield b"".join(map(self.known.__getitem__, words))
+
+    def words(self, text: str) -> list[str]:
+        text = text.replace("\n", " ")
+        if is_western(text):
+            text = text.lower()
+            if not JOINED_MARKS.search(text):
+                text = text.replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if w.isalpha() and w.islower() and (w.isascii() or max(w) < LATIN_END)]
+        if plain:
+            ids = np.array(self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(plain, [packed[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        if other := list(words.difference(plain)):
+            for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+
+
+def is_western(text: str) -> bool:
+    """Whether all characters are in Latin-1, where lower case does not depend on neighbours."""
+    try:
+        text.encode("latin-1")
+        return True
+    except UnicodeEncodeError:
+        return False
 
 
 @lru_cache(maxsize=4)
@@ -131,9 +165,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 4096,
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = word_tokenizer(shared.value)
         end = array("I", [end_id]).tobytes()
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = tokenizer.encode(text.as_py()) + end
+        for part in (batch.slice(at, 250) for batch in batches for at in range(0, batch.num_rows, 250)):
+            for doc_id, ids in zip(part.column(0), tokenizer.encode(part.column(1).to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     yield doc_id.as_py(), piece, at // 4, len(own) // 4, zlib.crc32(own), 0

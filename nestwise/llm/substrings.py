@@ -94,6 +94,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spans: b
     # a digest is worth carrying back only if it has a second occurrence
     first = (seen.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
              .where("first != last").select("digest", "first"))
+    first = materialize(first, "first-places")  # as a table of its own, so that the join below can split frequent digests
     repeats = (seen.join(first, "digest").where(rank != F.col("first"))
                .groupBy("row_key").agg(F.collect_set("place").alias("places")))
 

@@ -45,7 +45,8 @@ def test_short_and_long_words_merge_alike():
     rng = random.Random(1)
     for _ in range(300):
         word = "".join(rng.choice("abinthe ") for _ in range(rng.randint(1, 80))).encode()
-        assert own._merge_short(word) == own._merge_long(word)
+        parts = [own.byte_ids[b] for b in word]
+        assert own._merge_short(list(parts)) == own._merge_long(list(parts))
 
 
 def test_columns_keep_rows(spark):
