@@ -30,7 +30,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LONG_WORD = 200
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 BITS = 20  # enough for a token id
 MASK = (1 << BITS) - 1
 NO_MERGE = 1 << 60

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from nestwise.llm.common import whole_text
 from nestwise.session import materialize
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 LATIN_END = "\u0250"  # below it, letters are the same in every version of Unicode
 JOINED_MARKS = re.compile(r"(?:[^\w\s]|_)[,.] ")  # marks that form one token with the comma or full stop
 PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
