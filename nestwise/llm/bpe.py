@@ -161,4 +161,4 @@ def byte_bpe(spark: SparkSession, vocabulary_path: str) -> tuple[Callable[[Colum
         own = codec(shared.value)
         return pa.array([own.decode(i.as_py() or b"") for i in ids], pa.string())
 
-    return encode, decode
+    return encode.asNondeterministic(), decode  # else each use of the ids would compute them anew

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FOOTER = b"</turn>\n"
+BLOCK_BYTES = 256 << 10  # of texts assembled at once; small index arrays stay in cache
 ESCAPED = np.zeros(256, bool)
 ESCAPED[list(b"\\<>")] = True
 TURN = re.compile(r"<turn ((?:[^\\<>]|\\.)*+)>\n((?:[^\\<>]|\\.)*+)</turn>\n", re.DOTALL)
@@ -117,16 +118,20 @@ def format_chats(turns: DataFrame, part_bytes: int = 8 << 20) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array(firsts, pa.int64()), pa.array(parts, pa.int32()), texts, loss], ["conv_id", "part", "text", "loss"])
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                held.append(batch.slice(at, 1000))
-                if sum(b.column("text").nbytes for b in held) < part_bytes:
-                    continue
-                table = pa.Table.from_batches(held)
-                ids = table["conv_id"].to_pylist()
-                keep = next((n for n, i in enumerate(reversed(ids)) if i != ids[-1]), 0)  # it may go on in the next batch
-                yield flush(table.slice(0, table.num_rows - keep))
-                held = table.slice(table.num_rows - keep).to_batches() if keep else []
+        for part in (batch.slice(at, 250) for batch in batches for at in range(0, batch.num_rows, 250)):
+            held.append(part)
+            size = sum(b.column("text").nbytes for b in held)
+            if size < BLOCK_BYTES:
+                continue
+            table = pa.Table.from_batches(held)
+            ids = table["conv_id"].to_pylist()
+            open_rows = next((n for n, i in enumerate(reversed(ids)) if i != ids[-1]), len(ids))  # these may go on
+            if open_rows < len(ids):
+                yield flush(table.slice(0, len(ids) - open_rows))
+                held = table.slice(len(ids) - open_rows).to_batches()
+            elif size >= part_bytes:
+                yield flush(table)
+                held = []
         if held:
             yield flush(pa.Table.from_batches(held))
 

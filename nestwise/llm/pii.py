@@ -295,7 +295,7 @@ def personal_data(docs: DataFrame, tagger: Tagger | None, text: str = "text") ->
                 for spans in all_spans(texts[at:at + 500].to_pylist(), shared.value)]
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
-    return run(whole_text(text))
+    return run.asNondeterministic()(whole_text(text))
 
 
 def mask(docs: DataFrame, tagger: Tagger | None, text: str = "text") -> Column:
@@ -316,7 +316,7 @@ def mask(docs: DataFrame, tagger: Tagger | None, text: str = "text") -> Column:
                 out.append(text if not spans else "".join(parts) + text[free:])
         return pa.array(out, pa.string())
 
-    return run(F.col(text).cast("string"))
+    return run.asNondeterministic()(F.col(text).cast("string"))  # so that two uses of the text share one run
 
 
 def mask_documents(docs: DataFrame, tagger: Tagger | None) -> DataFrame:

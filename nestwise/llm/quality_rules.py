@@ -106,7 +106,7 @@ def usual_ranges(measured: DataFrame, reach: float = 3.0, min_group: int = 200)
 def judge(docs: DataFrame, min_words: int = 20, max_repeat: float = 0.3) -> DataFrame:
     """doc_id, the measures, base_failed (fixed rules) and kept (fixed rules and usual ranges)."""
     text = F.col("text").cast("string")
-    measured = docs.select("doc_id", "lang", "source", measures(text).alias("m")).select("doc_id", "lang", "source", "m.*")
+    measured = docs.select("doc_id", "lang", "source", measures.asNondeterministic()(text).alias("m")).select("doc_id", "lang", "source", "m.*")
     measured = materialize(add_ratios(measured), "measures")
     ranges = usual_ranges(measured)
     same = F.col("d.lang").eqNullSafe(F.col("r.lang")) & F.col("d.source").eqNullSafe(F.col("r.source"))

@@ -77,7 +77,7 @@ def cut(text: Column, places: Column, min_words: int) -> Column:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.array(out, pa.struct([("text", pa.string()), ("kept", span), ("removed", span)]))
 
-    return run(text, places)
+    return run.asNondeterministic()(text, places)  # so that its three fields come from one run
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spans: bool = True) -> DataFrame:
