@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nestwise.functions.columns import round_even
 from nestwise.functions.scoring import CLASS_LABELS
-from nestwise.operators.common import bounded_broadcast
 
 # Fixed rule thresholds: (max rent, min safety) for classes 0 and 1.
 THRESHOLD_RULES = [(10000.0, 75.0), (20000.0, 55.0)]
@@ -77,7 +76,6 @@ def split_sides(df: DataFrame, test_fraction: float = 0.2, stratum: str | None =
     }).withColumn("__k", F.rint(F.col("__n").cast("double") * F.lit(test_fraction)).cast("long"))
     bounds = cum.where((F.col("__before") < F.col("__k")) & (F.col("__before") + F.col("__c") >= F.col("__k"))) \
         .select("__s", F.col("__b").alias("__bb"), (F.col("__k") - F.col("__before")).alias("__need"))
-    bounds = bounded_broadcast(bounds)
     j = hb.join(bounds, "__s", "left")
     below = F.col("__bb").isNotNull() & (F.col("__b") < F.col("__bb"))
     at = F.col("__bb").isNotNull() & (F.col("__b") == F.col("__bb"))

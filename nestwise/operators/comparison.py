@@ -10,7 +10,7 @@ from nestwise.functions.scoring import (
     WEB, affordability, budget_fit_label, clamp_safety, commute_score, food_score, suitability_label,
     weighted_score,
 )
-from nestwise.operators.common import bounded_broadcast, first_by_order
+from nestwise.operators.common import first_by_order
 from nestwise.operators.features import commute_cost_expr
 
 # Fixed priority weights of a comparison: budget, safety, commute, food.
@@ -26,7 +26,7 @@ def comparison_sets(requests: DataFrame, summary: DataFrame, pairs: DataFrame |
     replaces the request's targets.  Returns (request_id, city, position,
     area, is_current).
     """
-    known = bounded_broadcast(summary.select("city", "area").where(F.col("area").isNotNull()).distinct())
+    known = summary.select("city", "area").where(F.col("area").isNotNull()).distinct()
     r = requests.select("request_id", norm_key(F.col("city")).alias("city"),
                         norm_key(F.col("current_area")).alias("current"), "target_areas")
     if pairs is not None:
@@ -36,7 +36,7 @@ def comparison_sets(requests: DataFrame, summary: DataFrame, pairs: DataFrame |
     targets = F.transform(F.coalesce(F.col("target_areas"), F.array().cast("array<string>")), lambda t: norm_key(t))
     r = r.withColumn("targets", targets)
     # Defaults: the first two known areas of the city other than the current one.
-    per_city = bounded_broadcast(known.groupBy("city").agg(F.array_sort(F.collect_list("area")).alias("__known")))
+    per_city = known.groupBy("city").agg(F.array_sort(F.collect_list("area")).alias("__known"))
     r = r.join(per_city, "city", "left").withColumn("__known", F.coalesce("__known", F.array().cast("array<string>")))
     defaults = F.slice(F.filter(F.col("__known"), lambda a: ~F.coalesce(a == F.col("current"), F.lit(False))), 1, 2)
     r = r.withColumn("targets", F.when(F.size("targets") == 0, defaults).otherwise(F.col("targets")))
@@ -63,7 +63,7 @@ def compare_areas(sets: DataFrame, requests: DataFrame, summary: DataFrame) -> D
     Returns the contract columns plus unrounded ``rent_raw``/``tcol_raw`` and
     ``city``/``budget`` for downstream summaries.
     """
-    rep = bounded_broadcast(representative_rows(summary))
+    rep = representative_rows(summary)
     budget = requests.select("request_id", F.coalesce(F.col("monthly_budget"), F.lit(DEFAULT_BUDGET)).alias("budget"))
     j = sets.join(rep, ["city", "area"], "inner").join(budget, "request_id", "left")
     food = F.col("avg_meal_price") * F.lit(float(COMPARE_MEALS))
@@ -117,8 +117,8 @@ def rent_delta(compared: DataFrame) -> DataFrame:
 
 def food_snapshot(sets: DataFrame, outlets: DataFrame) -> DataFrame:
     """Outlet count, mean price and mean rating of every compared area (0, 0, 0 without outlets)."""
-    per_area = bounded_broadcast(outlets.groupBy("city", "area").agg(
-        F.count(F.lit(1)).alias("outlets"), F.avg("avg_meal_price").alias("mp"), F.avg("rating").alias("mr")))
+    per_area = outlets.groupBy("city", "area").agg(
+        F.count(F.lit(1)).alias("outlets"), F.avg("avg_meal_price").alias("mp"), F.avg("rating").alias("mr"))
     j = sets.join(per_area, ["city", "area"], "left")
     has = F.col("outlets").isNotNull()
     return j.select(
@@ -138,10 +138,10 @@ def budget_fit_labels(compared: DataFrame) -> DataFrame:
 
 def compare_areas_dashboard(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Current area and one target, each represented by its smallest-row_id listing."""
-    first_listing = bounded_broadcast(first_by_order(
-        features, ["city", "area"], ["row_id"], ["row_id", "actual_rent", "monthly_food_cost", "commute_cost"]))
-    areas = bounded_broadcast(features.select("city", "area").distinct()
-                              .groupBy("city").agg(F.array_sort(F.collect_list("area")).alias("__known")))
+    first_listing = first_by_order(
+        features, ["city", "area"], ["row_id"], ["row_id", "actual_rent", "monthly_food_cost", "commute_cost"])
+    areas = features.select("city", "area").distinct() \
+        .groupBy("city").agg(F.array_sort(F.collect_list("area")).alias("__known"))
     r = requests.select("request_id", norm_key(F.col("city")).alias("city"),
                         norm_key(F.col("current_area")).alias("current"),
                         norm_key(F.try_element_at(F.col("target_areas"), F.lit(1))).alias("target"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestwise.functions.columns import round_even
-from nestwise.operators.cleaning import encode_labels
-from nestwise.operators.common import bounded_broadcast
+from nestwise.operators.cleaning import LISTING_CATEGORIES, encode_labels
 from nestwise.sources.tables import NUMERIC_TEXT_COLUMNS
 
 CATEGORY_CODE_COLUMNS = {"house_type": "house_code", "furnishing": "furnishing_code", "traffic_level": "traffic_code"}
@@ -53,7 +52,7 @@ def attach_area_food_price(listings: DataFrame, outlets: DataFrame) -> DataFrame
     Listings of areas without outlets take the mean of ``area_price`` over the
     listings that have one (so the fill is weighted by listings).
     """
-    prices = bounded_broadcast(area_meal_prices(outlets))
+    prices = area_meal_prices(outlets)
     joined = listings.join(prices, ["city", "area"], "left")
     fill = joined.agg(F.avg("area_price").alias("m")).collect()[0]["m"]
     return joined.withColumns({
@@ -69,13 +68,12 @@ def build_features(listings: DataFrame, outlets: DataFrame) -> tuple[DataFrame,
     and ``matched``) and the label-to-code mapping per category.
     """
     cats = list(CATEGORY_CODE_COLUMNS)
-    # One pass for all fill values: observed labels, modes and medians.
+    # One pass for all fill values: modes and medians.
     stats = listings.agg(
-        *[F.array_sort(F.collect_set(c)).alias(f"labels_{c}") for c in cats],
         *[F.mode(c, True).alias(f"mode_{c}") for c in cats],
         *[F.median(c).alias(f"median_{c}") for c in NUMERIC_TEXT_COLUMNS],
     ).collect()[0]
-    codes = {c: list(stats[f"labels_{c}"] or []) for c in cats}
+    codes = {c: LISTING_CATEGORIES[c] for c in cats}  # fixed, so that a label absent from the data shifts no code
     filled = listings.withColumns({
         **{c: F.coalesce(F.col(c), F.lit(stats[f"mode_{c}"]).cast("string")) for c in cats},
         **{c: F.coalesce(F.col(c), F.lit(stats[f"median_{c}"]).cast("double")) for c in NUMERIC_TEXT_COLUMNS},

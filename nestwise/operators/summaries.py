@@ -19,13 +19,17 @@ SUMMARY_COLUMNS = [*SUMMARY_KEYS, "listing_count", *SUMMARY_MEDIANS, *SUMMARY_ME
 
 
 def exact_mean(c: str) -> F.Column:
-    """Mean summed as a decimal, so the result does not depend on summation order.
+    """Mean that does not depend on summation order wherever decimals can state the inputs.
 
-    Inputs carry at most a few decimals, so the decimal sum is exact and the
-    rounded outputs built on these means are the same on every run and engine.
+    Values with up to 12 decimals are summed exactly, so rounded outputs are the
+    same on every run.  If a group holds any other value, or the sum leaves the
+    range of decimals, its mean is the ordinary floating-point one.
     """
-    total = F.sum(F.col(c).cast("decimal(24,6)")).cast("double")
-    return F.try_divide(total, F.count(F.col(c)).cast("double"))
+    value = F.col(c).cast("double")
+    exact = value.try_cast("decimal(38,12)")
+    stated = F.bool_and(value.isNull() | F.coalesce(exact.cast("double") == value, F.lit(False)))
+    mean = F.try_divide(F.try_sum(exact).cast("double"), F.count(value).cast("double"))
+    return F.coalesce(F.when(stated, mean), F.avg(value))
 
 
 def area_summary(features: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestwise.functions.columns import WS_CLASS, norm_key
-from nestwise.operators.common import bounded_broadcast
 
 ENTITY_SLOTS = ["city", "area", "work_location", "house_type", "food_type", "cuisine", "user_type"]
 ENTITY_DEFAULTS = {"food_type": "Both", "cuisine": "All"}
@@ -92,10 +91,8 @@ def tag_priorities(text: Column) -> dict[str, Column]:
 class Vocabulary:
     """Ordered keyword -> value lists per slot, from a vocabulary table (seq, slot, keyword, value)."""
 
-    def __init__(self, vocabulary: DataFrame, limit: int = 100_000):
-        rows = vocabulary.select("seq", "slot", "keyword", "value").orderBy("seq").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"vocabulary exceeds {limit} rows")
+    def __init__(self, vocabulary: DataFrame):
+        rows = vocabulary.select("seq", "slot", "keyword", "value").orderBy("seq").collect()
         self.slots: dict[str, list[tuple[str, str]]] = {}
         for r in rows:
             if r["slot"] is None or r["keyword"] is None:
@@ -170,7 +167,7 @@ def parse_searches(searches: DataFrame, vocab: Vocabulary, coords: DataFrame) ->
     s = s.withColumns(cols)
     s = s.withColumns({"area_a": F.when(F.col("pair_found"), vocab.first_hit(F.col("side_a"), "area")),
                        "area_b": F.when(F.col("pair_found"), vocab.first_hit(F.col("side_b"), "area"))})
-    look = bounded_broadcast(area_city_lookup(coords))
+    look = area_city_lookup(coords)
 
     def city_of(col: str, out: str, df: DataFrame) -> DataFrame:
         return df.withColumn("__akey", norm_key(F.col(col))).join(look, "__akey", "left") \

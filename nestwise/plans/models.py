@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from statistics import fmean, pstdev
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +13,9 @@ from pyspark.sql import functions as F
 from nestwise.functions.columns import norm_key, round_even
 from nestwise.ml import labels as LB
 from nestwise.ml import rent as RM
-from nestwise.operators.common import bounded_broadcast, first_by_order
+from nestwise.operators.common import first_by_order
 from nestwise.plans.prepared import prepared
-from nestwise.session import checkpoint_root, materialize
+from nestwise.session import materialize, scratch_path
 
 SEGMENT_FEATURES = [
     "house_code", "size_sqft", "furnishing_code", "avg_meal_price", "accident_count", "crime_count",
@@ -190,7 +193,7 @@ def ranked_cluster_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("cluster_name").isNotNull())
     first = first_by_order(named, ["city", "area", "work_location"], ["row_id"], ["cluster_name"])
     ranked = _ranked_with_city(spark, base_dir)
-    j = ranked.join(bounded_broadcast(first), ["city", "area", "work_location"], "inner")
+    j = ranked.join(first, ["city", "area", "work_location"], "inner")
     return j.groupBy("request_id", "cluster_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -213,7 +216,7 @@ def _rent_models(spark, base_dir):
             rows.append(RM.regression_row(name, RM.predict(model, tr), RM.predict(model, te)))
         rows = RM.select_rows(rows, prefer_last=True)
         chosen = next(r[0] for r in rows if r[5])
-        path = f"{checkpoint_root(spark)}/nestwise-models/{spark.sparkContext.applicationId}/rent"
+        path = scratch_path(spark, "rent-model")  # each training has its own, so none replaces another's
         RM.save_bundle(path, models[chosen], area, city, glob, p.category_codes(), chosen)
         return {"rows": rows, "models": models, "chosen": chosen, "path": path, "area": area, "city": city,
                 "glob": glob}
@@ -283,19 +286,20 @@ def cross_validate_rent(spark: SparkSession, base_dir: str, folds: int = 5) -> D
     f = p.features().join(_sides(spark, base_dir), "row_id").where(F.col("side") == "train")
     f = f.withColumn("fold", (F.pmod(F.xxhash64("row_id", F.lit(7)), F.lit(folds)) + 1).cast("int"))
     f = materialize(f, "cv-input")
+
+    def score(family: str, fold: int) -> float | None:
+        tr, te = f.where(F.col("fold") != fold), f.where(F.col("fold") == fold)
+        area, city, glob = RM.fit_encodings(tr)
+        model = RM.fit_pipeline(RM.rent_frame(tr, area, city, glob), RM.estimators()[family])
+        return RM.log_r2(RM.predict(model, RM.rent_frame(te, area, city, glob)), "actual_rent", "predicted")
+
+    fits = [(family, fold) for family in ("forest", "boosted") for fold in range(1, folds + 1)]
+    with ThreadPool(5) as pool:  # each fit runs many short jobs that leave most of a cluster idle
+        scores = dict(zip(fits, pool.starmap(score, fits)))
     rows = []
-    for name in ("forest", "boosted"):
-        scores = []
-        for k in range(1, folds + 1):
-            tr, te = f.where(F.col("fold") != k), f.where(F.col("fold") == k)
-            area, city, glob = RM.fit_encodings(tr)
-            est = RM.estimators(forest_trees=30, boost_rounds=30)[name]
-            model = RM.fit_pipeline(RM.rent_frame(tr, area, city, glob), est)
-            pred = RM.predict(model, RM.rent_frame(te, area, city, glob))
-            r2 = RM.log_r2(pred, "actual_rent", "predicted")
-            scores.append(r2)
-            rows.append((name, k, r2, None))
-        mean = sum(scores) / len(scores)
-        std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
-        rows.append((name, 0, mean, std))
+    for family in ("forest", "boosted"):
+        own = [scores[family, fold] for fold in range(1, folds + 1)]
+        rows += [(family, fold, r2, None) for fold, r2 in enumerate(own, 1)]
+        known = [r2 for r2 in own if r2 is not None]
+        rows.append((family, 0, fmean(known), pstdev(known)) if known else (family, 0, None, None))
     return spark.createDataFrame(rows, "family string, fold int, r2 double, std_r2 double")

@@ -1,6 +1,6 @@
 """Shared derived tables of one input folder: clean listings, outlets, features, summary.
 
-The derived tables are built once per Spark application and input folder and
+The derived tables are built once per Spark application and state of the input folder and
 written to the shared scratch area, so every job that needs them reads files
 instead of recomputing parsing, de-duplication and the sequential quartile
 fences.  This mirrors the serving design: the summary is a materialised table
@@ -110,14 +110,21 @@ class Prepared:
         return self._memo(key, build)
 
 
-_REGISTRY: dict[tuple[str, str], Prepared] = {}
+def folder_state(spark: SparkSession, base_dir: str) -> int:
+    """A number that changes when a file of the folder's tables is added, removed or replaced."""
+    files = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/*.parquet")
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0]
+
+
+_REGISTRY: dict[tuple[str, str], tuple[int, Prepared]] = {}
 _REG_LOCK = threading.Lock()
 
 
 def prepared(spark: SparkSession, base_dir: str) -> Prepared:
-    """The shared derived tables of ``base_dir`` for this Spark application."""
+    """The shared derived tables of ``base_dir`` for this Spark application, built anew when its files change."""
     key = (spark.sparkContext.applicationId, os.path.abspath(base_dir) if "://" not in base_dir else base_dir)
+    state = folder_state(spark, base_dir)
     with _REG_LOCK:
-        if key not in _REGISTRY:
-            _REGISTRY[key] = Prepared(spark, base_dir)
-        return _REGISTRY[key]
+        if key not in _REGISTRY or _REGISTRY[key][0] != state:
+            _REGISTRY[key] = state, Prepared(spark, base_dir)
+        return _REGISTRY[key][1]

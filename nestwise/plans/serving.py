@@ -14,7 +14,7 @@ from nestwise.operators import travel as TR
 from nestwise.operators.summaries import area_summary_by_area as _by_area
 from nestwise.operators.text import Vocabulary, comparison_sides, extract_budget, normalize_text
 from nestwise.plans.prepared import prepared
-from nestwise.sources.tables import read_raw
+from nestwise.sources.tables import read_raw, scan_travel_log, table_path
 
 
 def _raw(spark, base_dir, name):
@@ -73,9 +73,7 @@ def localize_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = _ranked_with_city(spark, base_dir).withColumn("lang", F.coalesce(F.col("lang"), F.lit("en")))
     tr = _raw(spark, base_dir, "translations").select("lang", F.col("value").alias("__v"), "display") \
         .dropDuplicates(["lang", "__v"])
-    from nestwise.operators.common import bounded_broadcast
     from nestwise.functions.columns import strip_ws
-    tr = bounded_broadcast(tr)
 
     def localize(df, col, out):
         j = df.withColumn("__v", strip_ws(F.col(col))).join(tr, ["lang", "__v"], "left")
@@ -89,7 +87,7 @@ def localize_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def travel_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TR.resolve_travel_log(_raw(spark, base_dir, "travel_times"))
+    return TR.resolve_travel_log(scan_travel_log(spark, table_path(base_dir, "travel_times")))
 
 
 def load_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:

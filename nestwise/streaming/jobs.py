@@ -63,7 +63,8 @@ def run_listing_ingest(spark: SparkSession, base_dir: str, out_root: str) -> Non
 
 def accepted_listings(spark: SparkSession, out_root: str) -> DataFrame:
     """The accepted listing log with copies merged: the smallest row_id of each content remains."""
-    log = spark.read.parquet(f"{out_root}/accepted").drop("batch")
+    typed = normalize_listing_fields(spark.createDataFrame([], SCHEMAS["listings"])).select(*CLEAN_LISTING_COLUMNS)
+    log = spark.read.schema(typed.schema).parquet(f"{out_root}/accepted")  # there may be no accepted row yet
     return dedup_keep_smallest(log.select(*CLEAN_LISTING_COLUMNS), "row_id", ignore=["listed_at"], carry=["listed_at"]) \
         .select(*CLEAN_LISTING_COLUMNS)
 
@@ -82,7 +83,7 @@ def stream_summary_aggregate(rows: DataFrame) -> DataFrame:
 def refresh_summary_groups(spark: SparkSession, out_root: str, touched: DataFrame, batch_id: int) -> None:
     """Recompute the summary rows of the groups a batch touched, from the merged log."""
     merged = accepted_listings(spark, out_root)
-    rows = merged.join(F.broadcast(touched), ["city", "area", "work_location"], "left_semi")
+    rows = merged.join(touched, ["city", "area", "work_location"], "left_semi")
     stream_summary_aggregate(rows).withColumn("batch_id", F.lit(batch_id).cast("long")) \
         .write.mode("overwrite").parquet(_batch_path(f"{out_root}/summary_updates", batch_id))
 
