@@ -290,11 +290,11 @@ def cross_validate_rent(spark: SparkSession, base_dir: str, folds: int = 5) -> D
     def score(family: str, fold: int) -> float | None:
         tr, te = f.where(F.col("fold") != fold), f.where(F.col("fold") == fold)
         area, city, glob = RM.fit_encodings(tr)
-        model = RM.fit_pipeline(RM.rent_frame(tr, area, city, glob), RM.estimators()[family])
+        model = RM.fit_pipeline(materialize(RM.rent_frame(tr, area, city, glob), "cv-fold"), RM.estimators()[family])
         return RM.log_r2(RM.predict(model, RM.rent_frame(te, area, city, glob)), "actual_rent", "predicted")
 
     fits = [(family, fold) for family in ("forest", "boosted") for fold in range(1, folds + 1)]
-    with ThreadPool(5) as pool:  # each fit runs many short jobs that leave most of a cluster idle
+    with ThreadPool(2) as pool:  # the many short jobs of one fit leave workers idle
         scores = dict(zip(fits, pool.starmap(score, fits)))
     rows = []
     for family in ("forest", "boosted"):
