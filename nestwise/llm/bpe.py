@@ -30,7 +30,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LONG_WORD = 200
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 BITS = 20  # enough for a token id
 MASK = (1 << BITS) - 1
 NO_MERGE = 1 << 60
@@ -70,6 +70,7 @@ class ByteCodec:
         for token, i in special.items():
             self.bytes_of[i] = token.encode()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words known before; those met again return to ``known``
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -87,8 +88,9 @@ class ByteCodec:
         words = WORD.findall(text)
         if new := set(words).difference(self.known):
             if len(self.known) > CACHED_WORDS:
-                self.known, new = {}, set(words)
-            self.known.update([(word, self.merge(word.encode())) for word in new])
+                self.older, self.known, new = self.known, {}, set(words)
+            met = self.older.get
+            self.known.update([(word, met(word) or self.merge(word.encode())) for word in new])
         return b"".join(map(self.known.__getitem__, words))
 
     def merge(self, word: bytes) -> bytes:
