@@ -35,7 +35,7 @@ from nestwise.session import materialize
 
 CACHED_WORDS = 300_000
 LATIN_END = "\u0250"  # below it, letters are the same in every version of Unicode
-JOINED_MARKS = re.compile(r"(?:[^\w\s]|_)[,.] ")  # marks that form one token with the comma or full stop
+JOINED_MARKS = re.compile(r"[,.] (?<=(?:[^\w\s]|_)[,.] )")  # marks that form one token with the comma or full stop
 PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                    ("ids_crc32", pa.int64()), ("offset", pa.int64())])
 BIN = "used long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>>"
