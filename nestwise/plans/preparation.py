@@ -189,3 +189,10 @@ def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each area's highest outlet price and default price cap."""
     return _price_bounds(prepared(spark, base_dir).clean_outlets())
+
+
+def approx_area_rent_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rent quartiles of each area from mergeable sketches, off by at most a thousandth of the area's listings."""
+    rents = F.percentile_approx("actual_rent", [0.25, 0.5, 0.75], 1000)
+    return (prepared(spark, base_dir).clean_listings().groupBy("city", "area").agg(F.count("*").alias("listings"), rents.alias("p"))
+            .select("city", "area", "listings", *[F.get("p", F.lit(n)).alias(f"p{q}") for n, q in enumerate((25, 50, 75))]))
