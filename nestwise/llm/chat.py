@@ -118,8 +118,8 @@ def format_chats(turns: DataFrame, part_bytes: int = 8 << 20) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array(firsts, pa.int64()), pa.array(parts, pa.int32()), texts, loss], ["conv_id", "part", "text", "loss"])
 
-        for part in (batch.slice(at, 250) for batch in batches for at in range(0, batch.num_rows, 250)):
-            held.append(part)
+        for rows in (batch.slice(at, 250) for batch in batches for at in range(0, batch.num_rows, 250)):
+            held.append(rows)
             size = sum(b.column("text").nbytes for b in held)
             if size < BLOCK_BYTES:
                 continue

@@ -158,3 +158,17 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert all(r.blocked_1 == blocked(r.url, r.fetched_at) and r.blocked == "mine" for r in found)
     assert not any(r.blocked_1 for r in url_filter.judge_captures(captures, listed.limit(0)).collect())
     assert url_filter.judge_captures(captures.limit(0), listed).collect() == []
+
+
+def test_a_conversation_longer_than_a_part_goes_on_in_numbered_parts(spark):
+    # made-up turns; each is larger than a block, so the single conversation is written in parts
+    bodies = [f"{n} < " + "ä" * (150 << 10) for n in range(6)]
+    turns = spark.createDataFrame([(1, n, "assistant", body) for n, body in enumerate(bodies)], "conv_id long, turn int, role string, text string")
+    with_small_batches = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        parts = chat.format_chats(turns, part_bytes=300 << 10).orderBy("part").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", with_small_batches)
+    assert len(parts) > 1 and [r.part for r in parts] == list(range(len(parts)))
+    assert [body for r in parts for _, body in chat.parse_chat(r.text)] == bodies
