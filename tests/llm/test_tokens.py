@@ -9,6 +9,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
+from nestwise.llm import bpe
 from nestwise.llm.bpe import ByteCodec, byte_bpe
 from nestwise.llm.packing import best_fit, pack_documents
 from tests.llm.helpers import ODD_TEXTS, prose, table
@@ -49,6 +50,16 @@ def test_short_and_long_words_merge_alike():
         assert own._merge_short(list(parts)) == own._merge_long(list(parts))
 
 
+def test_renewed_word_caches_change_nothing(monkeypatch):
+    text = open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read()
+    texts = random_texts(60) * 2
+    whole = ByteCodec(text)
+    expected = [whole.encode(t) for t in texts]
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 20)
+    own = ByteCodec(text)
+    assert [own.encode(t) for t in texts] == expected and own.older
+
+
 def test_columns_keep_rows(spark):
     encode, decode = byte_bpe(spark, vocabulary("byte_bpe_50k.json"))
     docs = table(spark, ODD_TEXTS + ODD_TEXTS[:3])
