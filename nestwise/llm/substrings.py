@@ -3,10 +3,15 @@
 A unit is a line, cut further at sentence ends, since repeated passages seldom
 fill whole lines.  Units are normalised (lower case, single spaces) and hashed;
 the digests are grouped over the whole corpus, and the occurrence ranked first by
-document and place stays.  Of all later occurrences, runs of neighbouring units
-with at least ``min_words`` words together are removed; shorter ones are the
-common phrases that any two texts share, and stay.  What is kept has its offsets
-in the original text.
+document and place stays.  Of all later occurrences, whole lines are removed
+whatever their length, and so are runs of neighbouring units with at least
+``min_words`` words together.  Shorter fragments inside lines are the common
+phrases that any two texts share, and stay.  What is kept has its offsets in the
+original text.
+
+Lines of fewer than ``min_words`` words have digests of their own, as their
+sentences may also stand inside other lines.  Longer lines need none: when such a
+line repeats, all its units do, and they are a run that is long enough.
 
 Defined results: null and empty texts come back as they are, with no spans;
 repeated rows (same id and text) count as one document, so none of them loses
@@ -37,26 +42,56 @@ def units(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in UNIT.finditer(text)]
 
 
-def unit_digest(unit: str) -> int:
-    return xxhash.xxh3_64_intdigest(" ".join(unit.lower().split())) - (1 << 63)
+def lines(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """(first, end) of the units of every line that has any."""
+    starts = [n for n in range(len(spans)) if n == 0 or "\n" in text[spans[n - 1][1]:spans[n][0]]]
+    return list(zip(starts, [*starts[1:], len(spans)]))
+
+
+def n_words(text: str, spans: list[tuple[int, int]], first: int, end: int) -> int:
+    """Words from unit ``first`` up to unit ``end``."""
+    return len(text[spans[first][0]:spans[end - 1][1]].split())
+
+
+def digest(passage: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(passage.lower().split()), seed) - (1 << 63)
+
+
+def passage_digests(text: str, min_words: int) -> list[int]:
+    """Digests of all units, then those of all lines with fewer than ``min_words`` words."""
+    spans = units(text)
+    short = [(a, b) for a, b in lines(text, spans) if n_words(text, spans, a, b) < min_words]
+    return [digest(text[a:b]) for a, b in spans] + [digest(text[spans[a][0]:spans[b - 1][1]], seed=1) for a, b in short]
+
+
+def all_digests(text: Column, min_words: int) -> Column:
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([passage_digests(t.as_py() or "", min_words) for t in texts], pa.list_(pa.int64()))
+
+    return run(text)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def unit_digests(texts: pa.Array) -> pa.Array:
-    return pa.array([[unit_digest(u) for u in UNIT.findall(t.as_py() or "")] for t in texts], pa.list_(pa.int64()))
+def runs(places: set[int]) -> list[tuple[int, int]]:
+    """(first, end) of every run of neighbouring places."""
+    return list(zip(sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places)))
 
 
 def repeated_spans(text: str, places: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans of the runs of repeated units that hold ``min_words`` words or more."""
-    spans, found, repeated = units(text), [], set(places)
-    run: list[tuple[int, int]] = []
-    for place in range(len(spans) + 1):
-        if place in repeated:
-            run.append(spans[place])
-        elif run:
-            if len(text[run[0][0]:run[-1][1]].split()) >= min_words:
-                found.append((run[0][0], spans[place][0] if place < len(spans) else len(text)))
-            run = []
+    """Spans to remove, given the places of repeated digests among the ``passage_digests`` of the text."""
+    spans, repeated = units(text), set(places)
+    rows = lines(text, spans)
+    short = [(a, b) for a, b in rows if n_words(text, spans, a, b) < min_words]
+    gone = {p for a, b in runs({p for p in repeated if p < len(spans)}) if n_words(text, spans, a, b) >= min_words for p in range(a, b)}
+    gone |= {p for n, (a, b) in enumerate(short, len(spans)) if n in repeated for p in range(a, b)}
+    line_starts, found = {a for a, _ in rows}, []
+    for first, end in runs(gone):
+        start, stop = spans[first][0], spans[end][0] if end < len(spans) else len(text)
+        if first in line_starts and end in line_starts:  # whole lines go with their own indent, not with that of the next
+            start = text.rfind("\n", spans[first - 1][1] if first else 0, start) + 1
+            stop = text.rfind("\n", spans[end - 1][1], stop) + 1
+        found.append((start, stop))
     return found
 
 
@@ -88,7 +123,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, spans: b
     ``docs``, and a column ``n_chars`` is brought up to date.
     """
     hashed = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"),
-                                     unit_digests(F.col("text").cast("string")).alias("digests")), "unit-digests")
+                                     all_digests(F.col("text").cast("string"), min_words).alias("digests")), "passage-digests")
     seen = hashed.select("doc_id", "row_key", F.posexplode("digests").alias("place", "digest"))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "place")
     # a digest is worth carrying back only if it has a second occurrence

@@ -99,6 +99,14 @@ def test_repeated_passages_keep_the_first(spark):
     assert substrings.drop_repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    texts = ["Share this page\nOne. Two.\nfirst", "second\n  share  THIS page\n    indented", "Share this page", "third\n\nOne. Two.\n\nfourth\nthird",
+             "Two.\nnot One. Two. here", "One. Share this page"]
+    found = {r.doc_id: r for r in substrings.drop_repeated_passages(table(spark, texts)).collect()}
+    assert [found[n].text for n in range(len(texts))] == [texts[0], "second\n    indented", "", "third\n\nfourth\n", texts[4], texts[5]]
+    assert all("".join(text[s.start:s.end] for s in found[n].kept_spans) == found[n].text for n, text in enumerate(texts))
+
+
 def test_fingerprints_estimate_resemblance(spark):
     rng = random.Random(6)
     words = prose(rng, 3000).split()
