@@ -1,10 +1,12 @@
 """Quality rules whose thresholds follow the corpus.
 
-Every text is measured by a few ratios.  For each language and source, mergeable
-quantile sketches of these ratios give the usual range; a document outside the
-range of its group fails.  Groups with fewer than ``min_group`` documents take
-the merged sketch of their language, small languages that of the whole corpus.
 Two fixed rules hold everywhere: a minimum of words and a maximum of repetition.
+Every text is also measured by a few ratios.  For each language and source,
+mergeable quantile sketches of the documents that pass the fixed rules give the
+usual range: it goes beyond an outer quantile by ``reach`` times the distance of
+that quantile from the median.  A document outside the range of its group fails.
+Groups with fewer than ``min_group`` such documents take the merged sketch of
+their language, small languages that of the whole corpus.
 
 Defined results: null and empty texts have no words and fail; null languages and
 sources form groups of their own; repeated rows are judged alike; an empty table
@@ -27,8 +29,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
-#: Ratio, and the least distance from the quartiles that counts as unusual.
-RATIOS = {"word_length": 2.0, "symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.3}
+#: Ratio, the share of documents beyond each outer quantile, and the least distance from it that counts as
+#: unusual.  Few good texts repeat anything, so their spread shows only far out.  The least distances are for
+#: groups without any spread, where a single symbol or repeated line would be unusual.
+RATIOS = {"word_length": (0.1, 0.1), "symbol_share": (0.1, 0.01), "dup_line_share": (0.01, 0.1), "repeat_share": (0.01, 0.05)}
 
 
 def repeated_words(words: list[str], window: int = WINDOW) -> int:
@@ -96,10 +100,10 @@ def usual_ranges(measured: DataFrame, reach: float = 3.0, min_group: int = 200)
     languages = wider(merged("lang"), merged(), None)  # one row for the whole corpus
     groups = wider(own, languages, F.col("a.lang").eqNullSafe(F.col("b.lang")))
     limits = []
-    for ratio, least in RATIOS.items():
-        low, high = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.25, 0.75))
-        distance = F.greatest(F.lit(least), reach * (high - low))
-        limits += [(low - distance).alias(f"{ratio}_low"), (high + distance).alias(f"{ratio}_high")]
+    for ratio, (outer, least) in RATIOS.items():
+        low, middle, high = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (outer, 0.5, 1 - outer))
+        limits += [(low - F.greatest(F.lit(least), reach * (middle - low))).alias(f"{ratio}_low"),
+                   (high + F.greatest(F.lit(least), reach * (high - middle))).alias(f"{ratio}_high")]
     return groups.select("lang", "source", *limits)
 
 
@@ -108,12 +112,12 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat: float = 0.3) -> Data
     text = F.col("text").cast("string")
     measured = docs.select("doc_id", "lang", "source", measures.asNondeterministic()(text).alias("m")).select("doc_id", "lang", "source", "m.*")
     measured = materialize(add_ratios(measured), "measures")
-    ranges = usual_ranges(measured)
+    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeat) * F.col("n_words"))
+    ranges = usual_ranges(measured.where(~failed))  # a group without a range has only failed documents
     same = F.col("d.lang").eqNullSafe(F.col("r.lang")) & F.col("d.source").eqNullSafe(F.col("r.source"))
     usual = F.lit(True)
     for ratio in RATIOS:
         usual &= F.col(ratio).between(F.col(f"{ratio}_low"), F.col(f"{ratio}_high"))
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeat) * F.col("n_words"))
     return (measured.alias("d").join(ranges.alias("r"), same, "left")
             .select("doc_id", *MEASURES[:5], failed.alias("base_failed"), (~failed & F.coalesce(usual, F.lit(True))).alias("kept"),
                     "d.lang", "d.source", *RATIOS))

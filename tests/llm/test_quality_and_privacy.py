@@ -115,6 +115,16 @@ def test_rules_follow_the_corpus(spark):
     assert quality_rules.judge(table(spark, texts).limit(0)).collect() == []
 
 
+def test_limits_follow_the_spread_of_each_source(spark):
+    rng = random.Random(11)
+    marked = lambda share: " ".join(w + "#" * (rng.random() < share) for w in prose(rng, 60).split())
+    texts = [marked(rng.random() * 0.5 if n % 2 else 0) for n in range(600)]  # only the second source uses symbols
+    texts += [" ".join(w + "#" * (k % 4 == 0) for k, w in enumerate(prose(rng, 60).split())) for _ in range(4)]
+    found = {r.doc_id: r for r in quality_rules.judge(table(spark, texts)).collect()}
+    assert 0.02 < found[602].symbol_share < 0.1 and not found[602].kept and not found[602].base_failed
+    assert found[601].kept and found[603].kept
+
+
 def test_chats_come_back_whole(spark):
     """The turns are made up; some imitate the marks of the format."""
     rows = [(c, t, role, text) for c in range(40) for t, (role, text) in enumerate(
