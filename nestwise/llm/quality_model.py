@@ -8,6 +8,7 @@ products, and the most similar ones vote, weighted by similarity.
 
 The model holds at most ``per_label`` labelled documents for each label, chosen by
 a hash of their ids, and ``TERMS`` x ``rank`` weights, whatever the corpus size.
+Of several rows with one labelled id, the one whose text has the least hash counts.
 
 Defined results: null and empty texts have only shape terms and are scored like any
 other; without labelled documents every score is 0.5; labels other than 0 and 1 are
@@ -88,7 +89,8 @@ def fit_votes(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> Neig
     picked = [known.where(F.col("quality") == q).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_label) for q in (0, 1)]
     sample = picked[0].unionAll(picked[1])
     rows = (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
-            .select(term_vectors("text").alias("terms"), "quality").toArrow())
+            .groupBy("labelled_id", "quality").agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("least"))
+            .select(term_vectors("least.text").alias("terms"), "quality").toArrow())
     if not rows.num_rows:
         return None
     terms = rows["terms"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, TERMS)

@@ -95,6 +95,16 @@ def test_neighbour_votes_tell_prose_from_junk(spark):
     assert docs.select(quality_model.quality_score(docs, None)).first()[0] == 0.5
 
 
+def test_a_repeated_labelled_id_counts_once(spark):
+    rng = random.Random(4)
+    docs = table(spark, [prose(rng, 30) for _ in range(20)])
+    again = docs.where("doc_id = 3").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    again = again.withColumn("text", F.concat("text", F.col("copy").cast("string"))).drop("copy")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(20)], "doc_id long, quality int")
+    first, second = (quality_model.fit_votes(d, labels, per_label=10) for d in (docs.unionAll(again), again.repartition(7).unionAll(docs)))
+    assert len(first.labels) == 20 and (first.vectors == second.vectors).all()
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(5)
     for _ in range(400):
