@@ -9,8 +9,9 @@ lengths, their running offsets and the place of every byte, then copies headers,
 texts and footers into one preallocated buffer that Arrow uses as it is.
 
 Turns stream through sorted partitions.  A conversation is one row unless its
-texts pass ``part_bytes``; then it continues in numbered parts, so that no row or
-task grows with the length of a conversation.
+texts pass ``part_bytes``; then it continues in numbered parts, so that neither a
+row nor a task's memory grows with the length of a conversation.  All its turns
+pass through one task, though, which takes longer for a longer conversation.
 
 Defined results: null roles and texts are empty; turns are ordered by turn (null
 first), then role and text, and repeated rows stay turns of their own; an empty
