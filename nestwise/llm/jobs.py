@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestwise.llm import packing, pii, quality_model, quality_rules, simhash, substrings
+from nestwise.llm import packing, pii, quality_model, quality_rules, resampling, simhash, substrings, vector_search
 from nestwise.llm.bpe import byte_bpe
 from nestwise.llm.common import read_table, whole_text
 
@@ -78,3 +78,14 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest doc_id of its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def draw_towards_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The importance weight of every document, and the rank of the quarter that resembles the benchmark texts most."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 rows with the highest inner product for every twentieth embedding, components taken in 64ths."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", vector_search.whole_numbers("embedding", 64).alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 20 == 0)

@@ -36,6 +36,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 TELLING = re.compile(r"[0-9@]")
+LOOK_ALIKE = re.compile(r"[0-9A-Za-z]*[0-9][0-9A-Za-z.-]{5,}")
 
 Span = tuple[str, int, int]
 
@@ -61,7 +62,7 @@ def rule_spans(text: str) -> list[Span]:
     """All rule spans, by start and then in the order of ``KINDS``."""
     found = list(emails(text))
     if TELLING.search(text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 14 and 14 <= len(digits := NOT_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
                 found.append(("card", *m.span()))
@@ -73,6 +74,7 @@ def rule_spans(text: str) -> list[Span]:
 
 WINDOW = 128
 STRIDE = 64
+TOLD = "text rlike '@|[0-9]{3}'"
 TAGS = 1 + len(KINDS)
 CHARACTERS = 100
 
@@ -201,8 +203,13 @@ def windows(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def labelled_windows(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(codes, tags) around each rule span; for phone numbers also with the plus sign taken away."""
-    for kind, start, end in rule_spans(text):
+    """(codes, tags) around each rule span; for phone numbers also with the plus sign taken away.
+
+    Numbers and codes that no rule accepts give windows too, so that the tagger learns to leave them.
+    """
+    ruled = rule_spans(text)
+    others = [("", *m.span()) for m in LOOK_ALIKE.finditer(text) if all(m.end() <= a or b <= m.start() for _, a, b in ruled)]
+    for kind, start, end in ruled + others:
         a = max(0, start - (WINDOW - min(end - start, WINDOW)) // 2)
         own = text[a:a + WINDOW]
         tags = np.zeros(WINDOW, np.int64)
@@ -215,13 +222,22 @@ def labelled_windows(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.pad(character_codes(cut), (0, WINDOW - len(cut))), np.append(bare, 0)
 
 
-def fit_tagger(docs: DataFrame, sample: int = 400, spans: int = 600) -> Tagger | None:
-    """A tagger from at most ``sample`` texts with telling characters, chosen by a hash of the text, and ``spans`` windows."""
+def fit_tagger(docs: DataFrame, sample: int = 400, spans: int = 600, context: int = 4000) -> Tagger | None:
+    """A tagger from about ``sample`` different texts with telling characters and at most ``spans`` windows.
+
+    A first pass estimates how many such texts there are, so that a limit on their hashes
+    picks the sample and no task sends more than its share to the driver.  Training reads
+    ``context`` characters around the first telling ones of each text; tagging reads whole texts.
+    """
     text = whole_text()
-    rows = (docs.select(F.substring(text, F.greatest(F.lit(1), F.regexp_instr(text, F.lit("[0-9@]{3}|@")) - 2000), F.lit(4000)).alias("text"))
-            .where(F.col("text").rlike("@|[0-9]{3}")).orderBy(F.xxhash64("text"), "text").limit(sample).collect())
+    telling = docs.select(text.alias("text"), F.xxhash64(text).alias("key"))
+    count = telling.where(TOLD).agg(F.approx_count_distinct("key")).first()[0]
+    limit = int(min(1.0, 1.2 * sample / max(count, 1)) * (1 << 62))
+    part = F.substring("text", F.greatest(F.lit(1), F.regexp_instr("text", F.lit("[0-9@]{3}|@")) - context // 2), F.lit(context))
+    chosen = telling.where(F.shiftrightunsigned("key", 2) < limit).where(TOLD).groupBy("key").agg(F.min(part).alias("text"))
+    rows = sorted(chosen.collect())[:sample]
     found = [w for row in rows for w in labelled_windows(row["text"])][:spans]
-    if not found:
+    if not any(tags.any() for _, tags in found):
         return None
     codes, tags = map(np.stack, zip(*found))
     return Tagger().fit(codes, tags)
@@ -256,7 +272,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
 
 def joined(spans: list[Span], text: str) -> list[Span]:
-    """Overlapping spans as one, of the kind of the longest; only those with a digit or an at sign."""
+    """Overlapping spans as one, of the kind of the longest, widened to whole words; only those with a digit or an at sign."""
     groups: list[list[Span]] = []
     end = -1
     for span in sorted(spans, key=lambda s: s[1:]):
@@ -265,7 +281,16 @@ def joined(spans: list[Span], text: str) -> list[Span]:
         else:
             groups.append([span])
         end = max(end, span[2])
-    whole = [(max(g, key=lambda s: s[2] - s[1])[0], g[0][1], max(s[2] for s in g)) for g in groups]
+    whole = []
+    for group in groups:
+        start, end = group[0][1], max(s[2] for s in group)
+        while start and text[start - 1].isalnum() and text[start].isalnum():
+            start -= 1
+        while end < len(text) and text[end].isalnum() and text[end - 1].isalnum():
+            end += 1
+        if whole and start < whole[-1][2]:
+            start = whole.pop()[1]
+        whole.append((max(group, key=lambda s: s[2] - s[1])[0], start, end))
     return [s for s in whole if TELLING.search(text, s[1], s[2])]
 
 

@@ -5,7 +5,8 @@ import random
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row_key string, places int, score double"
 #: Made-up texts with unusual content: nothing at all, one word, blanks only, marks of other tools, combined characters.
 ODD_TEXTS = [None, "", " \n\t ", "word", "<|endoftext|> a<|startoftext|>b", "a  b\n\n c d e", "éá ΑΣ İß 漢字 🙂🙂 ١٢٣",
-             "it's we'll I'M don't", "x" * 700 + "9" * 300, "\x1c\x85  q", "a\\b</turn>\\", "1.2.3.4.5.6.7.8 a@b.co_x@c.de"]
+             "it's we'll I'M don't", "x" * 700 + "9" * 300, "\x1c\x85  q", "a\\b</turn>\\", "1.2.3.4.5.6.7.8 a@b.co_x@c.de",
+             "1.2.3." + "0" * 5000 + "1"]
 
 
 def table(spark, texts, start=0):

@@ -17,7 +17,7 @@ def plain_spans(text):
     def passes(kind, s):
         digits = re.sub("[^0-9]", "", s)
         if kind == "ip":
-            return all(int(p) <= 255 for p in s.split("."))
+            return all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in s.split("."))
         if kind == "card":
             total = sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits)))
             return 14 <= len(digits) <= 19 and total % 10 == 0
