@@ -37,7 +37,7 @@ from nestwise.session import materialize
 LETTERS = "A-Za-zÀ-ÿ"
 GAP = re.compile(f"[^{LETTERS}]")
 SLICE = 1 << 20  # characters of a text read at once
-HELD = 200_000  # different words counted before they are passed on
+HELD = 100_000  # different words counted before they are passed on
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 
 
