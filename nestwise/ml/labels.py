@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestwise.functions.columns import round_even
 from nestwise.functions.scoring import CLASS_LABELS
+from nestwise.operators.quantiles import exact_quantiles
 
 # Fixed rule thresholds: (max rent, min safety) for classes 0 and 1.
 THRESHOLD_RULES = [(10000.0, 75.0), (20000.0, 55.0)]
@@ -36,10 +37,9 @@ def quantile_labels(features: DataFrame) -> DataFrame:
     score = F.lit(0.55) * F.lit(100.0) * (F.lit(1.0) - mm("tcol", b["tmin"], b["tmax"])) \
         + F.lit(0.45) * F.lit(100.0) * mm("safety_score", b["smin"], b["smax"])
     df = df.withColumn("score", score)
-    q = df.agg(F.percentile("score", F.array(F.lit(0.66), F.lit(0.33))).alias("q")).collect()[0]["q"]
-    if q is None:
+    q66, q33 = exact_quantiles(df, {"score": [0.66, 0.33]})["score"]
+    if q66 is None:
         return df.withColumn("class", F.lit(None).cast("int"))
-    q66, q33 = q
     cls = F.when(F.col("score") >= F.lit(q66), F.lit(0)).when(F.col("score") <= F.lit(q33), F.lit(2)) \
         .when(F.col("score").isNotNull(), F.lit(1))
     return df.withColumn("class", cls.cast("int"))

@@ -2,9 +2,8 @@
 
 Raw cells arrive as text with case, padding and junk noise.  These operators
 turn them into typed, validated and de-duplicated rows.  Global statistics
-(medians, modes, quartile fences) are computed by one aggregate each; Spark's
-exact ``percentile``/``median``/``mode`` keep a per-value count map with a
-map-side partial aggregate, so memory grows with distinct values, not rows.
+(medians, quartile fences) are exact quantiles, selected over value ranges, so
+that no task merges all values of a column; modes count the few labels there are.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from nestwise.functions.columns import (
     FOOD_TYPES, FURNISHINGS, HOUSE_TYPES, TRAFFIC_LEVELS, canonical_label, norm_key, parse_number,
     tidy_text,
 )
+from nestwise.operators.quantiles import exact_quantiles
 from nestwise.sources.tables import NUMERIC_TEXT_COLUMNS
 
 LISTING_KEYS = ["city", "area", "work_location"]
@@ -87,10 +87,9 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float] |
 
     Quartiles interpolate linearly between order statistics.
     """
-    row = df.agg(F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75))).alias("q")).collect()[0]
-    if row["q"] is None:
+    q1, q3 = exact_quantiles(df, {col: [0.25, 0.75]})[col]
+    if q1 is None:
         return None
-    q1, q3 = row["q"]
     iqr = q3 - q1
     return q1 - k * iqr, q3 + k * iqr
 
@@ -131,8 +130,8 @@ def iqr_filter(df: DataFrame, cols: list[str], k: float = 1.5, counts: StageCoun
 
 def impute_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill nulls with each column's interpolated median over all non-null values."""
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).collect()[0]
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(row[c]).cast("double")) for c in cols})
+    medians = exact_quantiles(df, {c: [0.5] for c in cols})
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c][0]).cast("double")) for c in cols})
 
 
 def impute_modes(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -22,17 +22,19 @@ DEFAULT_BUDGET = 20000
 def comparison_sets(requests: DataFrame, summary: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Ordered areas each comparison request compares.
 
-    ``pairs`` (request_id, area_b) holds a target parsed from free text; it
-    replaces the request's targets.  Returns (request_id, city, position,
-    area, is_current).
+    ``pairs`` (request_id, area_a, area_b) holds two areas parsed from free text:
+    the first replaces the current area, the second all targets; a missing one
+    replaces nothing.  Returns (request_id, city, position, area, is_current).
     """
     known = summary.select("city", "area").where(F.col("area").isNotNull()).distinct()
     r = requests.select("request_id", norm_key(F.col("city")).alias("city"),
                         norm_key(F.col("current_area")).alias("current"), "target_areas")
     if pairs is not None:
-        r = r.join(pairs.select("request_id", norm_key(F.col("area_b")).alias("__pb")), "request_id", "left") \
-            .withColumn("target_areas", F.when(F.col("__pb").isNotNull(), F.array(F.col("__pb")))
-                        .otherwise(F.col("target_areas"))).drop("__pb")
+        parsed = pairs.select("request_id", norm_key(F.col("area_a")).alias("__pa"), norm_key(F.col("area_b")).alias("__pb"))
+        r = r.join(parsed, "request_id", "left").withColumns({
+            "current": F.coalesce("__pa", "current"),
+            "target_areas": F.when(F.col("__pb").isNotNull(), F.array("__pb")).otherwise(F.col("target_areas")),
+        }).drop("__pa", "__pb")
     targets = F.transform(F.coalesce(F.col("target_areas"), F.array().cast("array<string>")), lambda t: norm_key(t))
     r = r.withColumn("targets", targets)
     # Defaults: the first two known areas of the city other than the current one.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestwise.functions.columns import round_even
 from nestwise.operators.cleaning import LISTING_CATEGORIES, encode_labels
+from nestwise.operators.quantiles import exact_quantiles
 from nestwise.sources.tables import NUMERIC_TEXT_COLUMNS
 
 CATEGORY_CODE_COLUMNS = {"house_type": "house_code", "furnishing": "furnishing_code", "traffic_level": "traffic_code"}
@@ -68,15 +69,12 @@ def build_features(listings: DataFrame, outlets: DataFrame) -> tuple[DataFrame,
     and ``matched``) and the label-to-code mapping per category.
     """
     cats = list(CATEGORY_CODE_COLUMNS)
-    # One pass for all fill values: modes and medians.
-    stats = listings.agg(
-        *[F.mode(c, True).alias(f"mode_{c}") for c in cats],
-        *[F.median(c).alias(f"median_{c}") for c in NUMERIC_TEXT_COLUMNS],
-    ).collect()[0]
+    modes = listings.agg(*[F.mode(c, True).alias(c) for c in cats]).first()
+    medians = exact_quantiles(listings, {c: [0.5] for c in NUMERIC_TEXT_COLUMNS})
     codes = {c: LISTING_CATEGORIES[c] for c in cats}  # fixed, so that a label absent from the data shifts no code
     filled = listings.withColumns({
-        **{c: F.coalesce(F.col(c), F.lit(stats[f"mode_{c}"]).cast("string")) for c in cats},
-        **{c: F.coalesce(F.col(c), F.lit(stats[f"median_{c}"]).cast("double")) for c in NUMERIC_TEXT_COLUMNS},
+        **{c: F.coalesce(F.col(c), F.lit(modes[c]).cast("string")) for c in cats},
+        **{c: F.coalesce(F.col(c), F.lit(medians[c][0]).cast("double")) for c in NUMERIC_TEXT_COLUMNS},
     })
     coded = encode_labels(filled, codes)
     coded = coded.withColumnsRenamed({f"{c}_code": v for c, v in CATEGORY_CODE_COLUMNS.items()})

@@ -44,7 +44,7 @@ def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _sides(spark, base_dir) -> DataFrame:
     p = prepared(spark, base_dir)
-    return p.extra("sides", lambda: materialize(
+    return p.keep("sides", lambda: materialize(
         LB.split_sides(p.features().select("row_id", "house_code")).select("row_id", "side"), "sides"))
 
 
@@ -164,7 +164,7 @@ def _segments(spark, base_dir, starts: int = 10, max_iter: int = 300) -> DataFra
         out = out.join(F.broadcast(order.select("area_cluster", "cluster_name")), "area_cluster")
         return materialize(out.drop("features").withColumn("area_cluster", F.col("area_cluster").cast("int")),
                            "segments")
-    return p.extra(f"segments-{starts}-{max_iter}", build)
+    return p.keep(f"segments-{starts}-{max_iter}", build)
 
 
 def segment_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def _rent_models(spark, base_dir):
         RM.save_bundle(path, models[chosen], area, city, glob, p.category_codes(), chosen)
         return {"rows": rows, "models": models, "chosen": chosen, "path": path, "area": area, "city": city,
                 "glob": glob}
-    return p.extra("rent_models", build)
+    return p.keep("rent_models", build)
 
 
 def train_rent_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def _what_if(spark, base_dir) -> DataFrame:
         out = RM.predict(model, frame).select("city", "area", "work_location", "house_type",
                                               F.col("predicted").alias("predicted_rent"))
         return materialize(out, "what-if-rents")
-    return p.extra("what_if", build)
+    return p.keep("what_if", build)
 
 
 def what_if_rents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Shared derived tables of one input folder: clean listings, outlets, features, summary.
 
-The derived tables are built once per Spark application and state of the input folder and
+The derived tables are built once per Spark application and state of their input tables, and
 written to the shared scratch area, so every job that needs them reads files
 instead of recomputing parsing, de-duplication and the sequential quartile
 fences.  This mirrors the serving design: the summary is a materialised table
@@ -22,8 +22,10 @@ from nestwise.operators.cleaning import (
 from nestwise.operators.features import build_features
 from nestwise.operators.summaries import area_summary
 from nestwise.session import materialize
-from nestwise.sources.tables import read_raw
+from nestwise.sources.tables import read_raw, table_states
 
+#: The tables that the feature table and most results depend on.
+LISTING_TABLES = ("listings", "outlets")
 STAGE_NAMES = ["read", "validation", "de-duplication", "size fence", "rent fence", "distance fence"]
 
 
@@ -33,17 +35,19 @@ class Prepared:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, object] = {}
+        self._cache: dict[str, tuple] = {}
         self._lock = threading.RLock()
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base_dir, name)
 
-    def _memo(self, key: str, build):
+    def keep(self, key: str, build, tables: tuple[str, ...] = LISTING_TABLES):
+        """What ``build`` returns, kept under ``key`` until a file of the ``tables`` it depends on changes."""
+        state = table_states(self.spark, self.base_dir, tables)
         with self._lock:
-            if key not in self._cache:
-                self._cache[key] = build()
-            return self._cache[key]
+            if key not in self._cache or self._cache[key][0] != state:
+                self._cache[key] = state, build()
+            return self._cache[key][1]
 
     # listings -------------------------------------------------------------
     def typed_listings(self) -> DataFrame:
@@ -59,12 +63,12 @@ class Prepared:
             valid = self.typed_listings().where(F.col("reason").isNull()).drop("reason", "ingested_at")
             dd = dedup_keep_smallest(valid, "row_id", ignore=["listed_at"], carry=["listed_at"])
             return materialize(dd.select(*CLEAN_LISTING_COLUMNS), "dedup-listings")
-        return self._memo("deduped_listings", build)
+        return self.keep("deduped_listings", build, ("listings",))
 
     def clean_listings(self) -> DataFrame:
         """De-duplicated listings inside the size, rent and distance fences."""
-        return self._memo("clean_listings", lambda: materialize(
-            iqr_filter(self.deduped_listings(), IQR_COLUMNS), "clean-listings"))
+        return self.keep("clean_listings", lambda: materialize(
+            iqr_filter(self.deduped_listings(), IQR_COLUMNS), "clean-listings"), ("listings",))
 
     def cleaning_counts(self) -> StageCounts:
         """Rows in and out of every cleaning stage (computed only when asked for)."""
@@ -78,7 +82,7 @@ class Prepared:
             counts.add("de-duplication", n_valid, dd.count())
             iqr_filter(dd, IQR_COLUMNS, counts=counts, stage_names=STAGE_NAMES[3:])
             return counts
-        return self._memo("cleaning_counts", build)
+        return self.keep("cleaning_counts", build, ("listings",))
 
     # outlets --------------------------------------------------------------
     def _outlets(self):
@@ -86,10 +90,10 @@ class Prepared:
         return materialize(clean, "clean-outlets"), rejected
 
     def clean_outlets(self) -> DataFrame:
-        return self._memo("outlets", self._outlets)[0]
+        return self.keep("outlets", self._outlets, ("outlets",))[0]
 
     def outlet_quarantine(self) -> DataFrame:
-        return self._memo("outlets", self._outlets)[1]
+        return self.keep("outlets", self._outlets, ("outlets",))[1]
 
     # features and summary -------------------------------------------------
     def _features(self):
@@ -97,34 +101,21 @@ class Prepared:
         return materialize(feats, "features"), codes
 
     def features(self) -> DataFrame:
-        return self._memo("features", self._features)[0]
+        return self.keep("features", self._features)[0]
 
     def category_codes(self) -> dict[str, list[str]]:
-        return self._memo("features", self._features)[1]
+        return self.keep("features", self._features)[1]
 
     def summary(self) -> DataFrame:
-        return self._memo("summary", lambda: materialize(area_summary(self.features()), "area-summary"))
+        return self.keep("summary", lambda: materialize(area_summary(self.features()), "area-summary"))
 
-    def extra(self, key: str, build):
-        """Memoise another derived table of this folder under ``key``."""
-        return self._memo(key, build)
 
-
-def folder_state(spark: SparkSession, base_dir: str) -> int:
-    """A number that changes when a file of the folder's tables is added, removed or replaced."""
-    files = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/*.parquet")
-    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0]
-
-
-_REGISTRY: dict[tuple[str, str], tuple[int, Prepared]] = {}
+_REGISTRY: dict[tuple[str, str], Prepared] = {}
 _REG_LOCK = threading.Lock()
 
 
 def prepared(spark: SparkSession, base_dir: str) -> Prepared:
-    """The shared derived tables of ``base_dir`` for this Spark application, built anew when its files change."""
+    """The shared derived tables of ``base_dir`` for this Spark application."""
     key = (spark.sparkContext.applicationId, os.path.abspath(base_dir) if "://" not in base_dir else base_dir)
-    state = folder_state(spark, base_dir)
     with _REG_LOCK:
-        if key not in _REGISTRY or _REGISTRY[key][0] != state:
-            _REGISTRY[key] = state, Prepared(spark, base_dir)
-        return _REGISTRY[key][1]
+        return _REGISTRY.setdefault(key, Prepared(spark, base_dir))

@@ -98,7 +98,7 @@ def _enriched(spark, base_dir) -> DataFrame:
         e = TX.enrich_search_log(read_raw(spark, base_dir, "searches"), _vocab(spark, base_dir),
                                  read_raw(spark, base_dir, "area_coords"))
         return materialize(e, "enriched-searches")
-    return pr.extra("enriched_searches", build)
+    return pr.keep("enriched_searches", build, ("searches", "vocabulary", "area_coords"))
 
 
 def enrich_search_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ from nestwise.operators import requests as RQ
 from nestwise.operators import travel as TR
 from nestwise.operators.summaries import area_summary_by_area as _by_area
 from nestwise.operators.text import Vocabulary, comparison_sides, extract_budget, normalize_text
-from nestwise.plans.prepared import prepared
+from nestwise.plans.prepared import LISTING_TABLES, prepared
 from nestwise.sources.tables import read_raw, scan_travel_log, table_path
 
+COMPARED = (*LISTING_TABLES, "compare_requests", "vocabulary")
+
 
 def _raw(spark, base_dir, name):
     return read_raw(spark, base_dir, name)
@@ -30,7 +32,7 @@ def _ranked_with_city(spark: SparkSession, base_dir: str) -> DataFrame:
         cities = req.select("request_id", norm_key(F.col("city")).alias("city"), "lang", "search_query")
         from nestwise.session import materialize
         return materialize(ranked.join(cities, "request_id", "left"), "ranked")
-    return p.extra("ranked", build)
+    return p.keep("ranked", build, (*LISTING_TABLES, "rank_requests"))
 
 
 def rank_areas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def rank_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_areas_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked areas for every ranking request under the dashboard preset."""
     p = prepared(spark, base_dir)
-    by_area = p.extra("by_area_with_rent", lambda: _by_area(p.features(), with_rent=True))
+    by_area = p.keep("by_area_with_rent", lambda: _by_area(p.features(), with_rent=True))
     return ranking.rank_areas_dashboard(_raw(spark, base_dir, "rank_requests"), p.summary(), by_area)
 
 
@@ -148,9 +150,9 @@ def validate_food_choices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _comparison_pairs(spark, base_dir, requests: DataFrame) -> DataFrame:
     vocab = Vocabulary(_raw(spark, base_dir, "vocabulary"))
-    matched, _, side_b = comparison_sides(normalize_text(F.col("search_query")))
-    return requests.select("request_id", F.when(matched, side_b).alias("__side")) \
-        .select("request_id", vocab.first_hit(F.col("__side"), "area").alias("area_b"))
+    matched, side_a, side_b = comparison_sides(normalize_text(F.col("search_query")))
+    return requests.select("request_id", F.when(matched, side_a).alias("a"), F.when(matched, side_b).alias("b")) \
+        .select("request_id", vocab.first_hit(F.col("a"), "area").alias("area_a"), vocab.first_hit(F.col("b"), "area").alias("area_b"))
 
 
 def _sets(spark, base_dir) -> DataFrame:
@@ -160,7 +162,7 @@ def _sets(spark, base_dir) -> DataFrame:
         req = _raw(spark, base_dir, "compare_requests")
         from nestwise.session import materialize
         return materialize(C.comparison_sets(req, p.summary(), _comparison_pairs(spark, base_dir, req)), "sets")
-    return p.extra("comparison_sets", build)
+    return p.keep("comparison_sets", build, COMPARED)
 
 
 def comparison_sets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,8 +172,8 @@ def comparison_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _compared(spark, base_dir) -> DataFrame:
     p = prepared(spark, base_dir)
-    return p.extra("compared", lambda: C.compare_areas(_sets(spark, base_dir),
-                                                       _raw(spark, base_dir, "compare_requests"), p.summary()))
+    return p.keep("compared", lambda: C.compare_areas(
+        _sets(spark, base_dir), _raw(spark, base_dir, "compare_requests"), p.summary()), COMPARED)
 
 
 def compare_areas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +218,7 @@ def _matches(spark, base_dir) -> DataFrame:
             .withColumn("max_price", F.coalesce(F.col("__tb"), F.col("max_price"))).drop("__tb")
         from nestwise.session import materialize
         return materialize(FD.match_outlets(choices, p.clean_outlets()), "food-matches")
-    return p.extra("food_matches", build)
+    return p.keep("food_matches", build, ("outlets", "food_requests"))
 
 
 def search_food(spark: SparkSession, base_dir: str) -> DataFrame:

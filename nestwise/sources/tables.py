@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,33 @@ def _new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_states(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> tuple:
+    """For each table whether it is a single file, its size, number of files and time of change; None if it is absent.
+
+    The file system answers this without listing files one by one, so it is cheap enough to ask often.
+    """
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            size, status = files.getContentSummary(path), files.getFileStatus(path)
+            found.append((status.isFile(), size.getLength(), size.getFileCount(), status.getModificationTime()))
+        else:
+            found.append(None)
+    return tuple(found)
+
+
+def publish_folder(spark: SparkSession, root: str, name: str, write: Callable[[str], None], fmt: str) -> str:
+    """Let ``write(folder)`` fill a new version of ``name`` under ``root``, then make it current."""
+    version = _new_version()
+    path = f"{root.rstrip('/')}/{name}/{version}"
+    write(path)
+    record = spark.createDataFrame([(version, path, fmt)], "version string, path string, format string")
+    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{name}/_versions")
+    return path
+
+
 def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and make it current.
@@ -116,16 +144,10 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     Readers take the newest recorded version, so a replacement is atomic for
     them, and the folder being read is never overwritten.
     """
-    spark = df.sparkSession
-    version = _new_version()
-    data_path = f"{root.rstrip('/')}/{name}/{version}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(data_path)
-    record = spark.createDataFrame([(version, data_path, fmt)], "version string, path string, format string")
-    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{name}/_versions")
-    return data_path
+    return publish_folder(df.sparkSession, root, name, writer.save, fmt)
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:

@@ -3,14 +3,18 @@
 Every job reads its source with ``readStream``, does its per-batch work in
 ``foreachBatch`` and writes each batch's output under a folder named by the
 batch id, overwriting it.  A batch replayed after a restart therefore replaces
-its own output instead of adding to it, and the checkpoint gives durable
-progress.  Merges are written so that replaying or reordering batches gives
+its own output instead of adding to it.  Each job has one fixed folder for its
+input under the shared checkpoint folder, so a later run, also of a new session,
+goes on where the last one stopped and reads only files that arrived since.  Merges are written so that replaying or reordering batches gives
 the same final table: keep-smallest de-duplication, min-by upserts and
 latest-batch-per-key summaries.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -19,8 +23,12 @@ from nestwise.operators.cleaning import CLEAN_LISTING_COLUMNS, dedup_keep_smalle
     normalize_listing_fields
 from nestwise.operators.common import first_by_order
 from nestwise.operators.summaries import exact_mean
+from nestwise.operators import ranking
+from nestwise.operators.text import Vocabulary, enrich_search_log
 from nestwise.operators.travel import resolve_travel_log
-from nestwise.sources.tables import SCHEMAS, table_path
+from nestwise.plans.prepared import prepared
+from nestwise.session import checkpoint_root
+from nestwise.sources.tables import SCHEMAS, read_raw, table_path, table_states
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,6 +44,18 @@ def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
     q.awaitTermination()
 
 
+def stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder that holds the output and progress of the stream over table ``name`` of ``base_dir``.
+
+    Files that arrive in the table's folder continue a stream.  A table that is a single file
+    can't grow; when it is replaced, a new stream starts.
+    """
+    place = os.path.abspath(base_dir) if "://" not in base_dir else base_dir.rstrip("/")
+    state, = table_states(spark, base_dir, (name,))
+    source = repr((place, state if state and state[0] else None))
+    return f"{checkpoint_root(spark)}/nestwise-streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -61,10 +81,15 @@ def run_listing_ingest(spark: SparkSession, base_dir: str, out_root: str) -> Non
     _run(typed, f"{out_root}/_checkpoints/listings", handle)
 
 
-def accepted_listings(spark: SparkSession, out_root: str) -> DataFrame:
-    """The accepted listing log with copies merged: the smallest row_id of each content remains."""
+def accepted_listings(spark: SparkSession, out_root: str, groups: DataFrame | None = None) -> DataFrame:
+    """The accepted listing log with copies merged: the smallest row_id of each content remains.
+
+    With ``groups`` (city, area, work_location), only their listings are read; copies lie in the same group.
+    """
     typed = normalize_listing_fields(spark.createDataFrame([], SCHEMAS["listings"])).select(*CLEAN_LISTING_COLUMNS)
     log = spark.read.schema(typed.schema).parquet(f"{out_root}/accepted")  # there may be no accepted row yet
+    if groups is not None:
+        log = log.join(groups, groups.columns, "left_semi")
     return dedup_keep_smallest(log.select(*CLEAN_LISTING_COLUMNS), "row_id", ignore=["listed_at"], carry=["listed_at"]) \
         .select(*CLEAN_LISTING_COLUMNS)
 
@@ -82,9 +107,7 @@ def stream_summary_aggregate(rows: DataFrame) -> DataFrame:
 
 def refresh_summary_groups(spark: SparkSession, out_root: str, touched: DataFrame, batch_id: int) -> None:
     """Recompute the summary rows of the groups a batch touched, from the merged log."""
-    merged = accepted_listings(spark, out_root)
-    rows = merged.join(touched, ["city", "area", "work_location"], "left_semi")
-    stream_summary_aggregate(rows).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+    stream_summary_aggregate(accepted_listings(spark, out_root, touched)).withColumn("batch_id", F.lit(batch_id).cast("long")) \
         .write.mode("overwrite").parquet(_batch_path(f"{out_root}/summary_updates", batch_id))
 
 
@@ -97,15 +120,9 @@ def current_summary(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def _listing_run(spark: SparkSession, base_dir: str) -> str:
-    from nestwise.plans.prepared import prepared
-    from nestwise.session import scratch_path
-    p = prepared(spark, base_dir)
-
-    def build():
-        root = scratch_path(spark, "stream-listings")
-        run_listing_ingest(spark, base_dir, root)
-        return root
-    return p.extra("stream_listing_run", build)
+    root = stream_folder(spark, base_dir, "listings")
+    run_listing_ingest(spark, base_dir, root)
+    return root
 
 
 def stream_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,28 +141,23 @@ def stream_area_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_search_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Searches parsed as they arrive, redelivered copies dropped, routed per intent."""
-    from nestwise.operators.text import Vocabulary, enrich_search_log
-    from nestwise.plans.prepared import prepared
-    from nestwise.session import scratch_path
-    from nestwise.sources.tables import read_raw
-    p = prepared(spark, base_dir)
-
-    def build():
-        root = scratch_path(spark, "stream-searches")
-        vocab = Vocabulary(read_raw(spark, base_dir, "vocabulary"))
-        coords = read_raw(spark, base_dir, "area_coords")
-        # Streaming de-duplication keeps every seen search_id in state, so a late copy is dropped.
-        src = _stream(spark, base_dir, "searches").dropDuplicates(["search_id"])
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = enrich_search_log(batch, vocab, coords)
-            parsed.select("search_id", "searched_at", "lang", "intent", "budget", "city", "area") \
-                .withColumn("route", F.col("intent")) \
-                .write.mode("overwrite").partitionBy("route").parquet(_batch_path(f"{root}/routed", batch_id))
-
-        _run(src, f"{root}/_checkpoints/searches", handle)
-        return root
-    root = p.extra("stream_search_run", build)
+    root = stream_folder(spark, base_dir, "searches")
+    vocab, coords = Vocabulary(read_raw(spark, base_dir, "vocabulary")), read_raw(spark, base_dir, "area_coords")
+    # Every seen search_id stays in the state, so that a late copy is dropped; the store keeps it on disk.
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = enrich_search_log(batch, vocab, coords)
+        parsed.select("search_id", "searched_at", "lang", "intent", "budget", "city", "area") \
+            .withColumn("route", F.col("intent")) \
+            .write.mode("overwrite").partitionBy("route").parquet(_batch_path(f"{root}/routed", batch_id))
+
+    try:
+        _run(_stream(spark, base_dir, "searches").dropDuplicates(["search_id"]), f"{root}/_checkpoints/searches", handle)
+    finally:
+        spark.conf.set(store, before)
     return spark.read.parquet(f"{root}/routed").select(
         "search_id", "searched_at", "lang", "intent", "budget", "city", "area")
 
@@ -154,19 +166,12 @@ def stream_search_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_travel_time_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The resolved travel table maintained while log rows arrive (earliest record wins)."""
-    from nestwise.plans.prepared import prepared
-    from nestwise.session import scratch_path
-    p = prepared(spark, base_dir)
-
-    def build():
-        root = scratch_path(spark, "stream-travel")
+    root = stream_folder(spark, base_dir, "travel_times")
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            resolve_travel_log(batch).write.mode("overwrite").parquet(_batch_path(f"{root}/upserts", batch_id))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        resolve_travel_log(batch).write.mode("overwrite").parquet(_batch_path(f"{root}/upserts", batch_id))
 
-        _run(_stream(spark, base_dir, "travel_times"), f"{root}/_checkpoints/travel", handle)
-        return root
-    root = p.extra("stream_travel_run", build)
+    _run(_stream(spark, base_dir, "travel_times"), f"{root}/_checkpoints/travel", handle)
     upserts = spark.read.parquet(f"{root}/upserts").drop("batch")
     # Merging per-batch winners with the same rule gives the rule's winner over all rows.
     return resolve_travel_log(upserts)
@@ -175,22 +180,13 @@ def stream_travel_time_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Ranking requests -----------------------------------------------------------------
 
 def stream_rank_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranking requests answered as they arrive against a fixed summary snapshot."""
-    from nestwise.operators import ranking
-    from nestwise.plans.prepared import prepared
-    from nestwise.session import scratch_path
-    p = prepared(spark, base_dir)
-
-    def build():
-        root = scratch_path(spark, "stream-rank")
-        summary = p.summary()
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            ranking.rank_areas(batch, summary).write.mode("overwrite") \
-                .parquet(_batch_path(f"{root}/ranked", batch_id))
-
-        _run(_stream(spark, base_dir, "rank_requests"), f"{root}/_checkpoints/rank", handle)
-        return root
-    root = p.extra("stream_rank_run", build)
+    """Ranking requests answered as they arrive against the area summary of that time."""
+    root = stream_folder(spark, base_dir, "rank_requests")
+    summary = prepared(spark, base_dir).summary()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranking.rank_areas(batch, summary).write.mode("overwrite").parquet(_batch_path(f"{root}/ranked", batch_id))
+
+    _run(_stream(spark, base_dir, "rank_requests"), f"{root}/_checkpoints/rank", handle)
     return spark.read.parquet(f"{root}/ranked").select("request_id", "rank", "area", "work_location", "tcol",
                                                        "score", "label")

@@ -10,7 +10,7 @@ from nestwise.plans.prepared import prepared
 
 def test_replaced_listings_are_read_again(spark, data_root, tmp_path):
     for name in ("listings", "outlets"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     before = preparation.ingest_listings(spark, str(tmp_path)).count()
     half = spark.read.parquet(str(tmp_path / "listings.parquet")).where("row_id % 2 = 0").toPandas()
     half.to_parquet(tmp_path / "listings.parquet", coerce_timestamps="us")
