@@ -88,6 +88,24 @@ def split_sides(df: DataFrame, test_fraction: float = 0.2, stratum: str | None =
     return rest.select(*cols).unionByName(edge.select(*cols))
 
 
+def numbered(rows: DataFrame, stratum: str | None = None, key: str = "row_id", buckets: int = 4096) -> DataFrame:
+    """``rows`` with ``place``, counting from 0 without gaps, in each ``stratum`` if given.
+
+    Rows are counted by hash bucket, and only one bucket is sorted at a time.
+    """
+    own = [stratum] if stratum else []
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    before = F.sum("count").over(Window.partitionBy(*own).orderBy("bucket")) - F.col("count")  # over at most so many buckets
+    starts = rows.groupBy(*own, "bucket").count().select(*own, "bucket", before.alias("start"))
+    place = F.row_number().over(Window.partitionBy(*own, "bucket").orderBy(key)) - 1
+    return rows.join(starts, [*own, "bucket"]).withColumn("place", F.col("start") + place).drop("bucket", "start")
+
+
+def exact_folds(rows: DataFrame, folds: int, stratum: str, key: str = "row_id") -> DataFrame:
+    """``rows`` with ``fold`` from 1; within a stratum, fold sizes differ by at most one however the rows are partitioned."""
+    return numbered(rows, stratum, key).withColumn("fold", (F.col("place") % folds + 1).cast("int")).drop("place")
+
+
 def classification_pairs(features: DataFrame) -> DataFrame:
     """(row_id, actual, predicted): quantile class as actual, threshold class as predicted."""
     q = quantile_labels(features).select("row_id", F.col("class").alias("actual"))

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from nestwise.functions.columns import norm_key, round_even
 from nestwise.ml import labels as LB
 from nestwise.ml import rent as RM
+from nestwise.ml.register import trained
 from nestwise.operators.common import first_by_order
-from nestwise.plans.prepared import prepared
-from nestwise.session import materialize, scratch_path
+from nestwise.plans.prepared import LISTING_TABLES, prepared
+from nestwise.session import materialize
 
 SEGMENT_FEATURES = [
     "house_code", "size_sqft", "furnishing_code", "avg_meal_price", "accident_count", "crime_count",
     "police_station_count", "traffic_code", "congestion_index", "distance_km", "risk_index", "traffic_score",
 ]
 DENSITY_FEATURES = [*SEGMENT_FEATURES, "overall_score", "accessibility_score"]
+RENT_REPORT = "model string, train_r2 double, test_r2 double, gap double, test_mae double, selected boolean"
+IMPORTANCES = "position int, feature string, importance double"
 SEGMENT_NAMES = ["Budget-friendly", "Balanced", "Premium"]
 
 
@@ -199,51 +202,44 @@ def ranked_cluster_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Rent models ------------------------------------------------------------------
 
-def _rent_models(spark, base_dir):
+def _train_rents(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Fit both rent models, and save the better one in ``path`` with its encodings, importances and the comparison."""
     p = prepared(spark, base_dir)
-
-    def build():
-        f = p.features().join(_sides(spark, base_dir), "row_id")
-        train = f.where(F.col("side") == "train")
-        area, city, glob = RM.fit_encodings(train)
-        area, city = materialize(area, "rent-area-enc"), materialize(city, "rent-city-enc")
-        frame = materialize(RM.rent_frame(f, area, city, glob), "rent-frame")
-        tr, te = frame.where(F.col("side") == "train"), frame.where(F.col("side") == "test")
-        rows, models = [], {}
-        for name, est in RM.estimators().items():
-            model = RM.fit_pipeline(tr, est)
-            models[name] = model
-            rows.append(RM.regression_row(name, RM.predict(model, tr), RM.predict(model, te)))
-        rows = RM.select_rows(rows, prefer_last=True)
-        chosen = next(r[0] for r in rows if r[5])
-        path = scratch_path(spark, "rent-model")  # each training has its own, so none replaces another's
-        RM.save_bundle(path, models[chosen], area, city, glob, p.category_codes(), chosen)
-        return {"rows": rows, "models": models, "chosen": chosen, "path": path, "area": area, "city": city,
-                "glob": glob}
-    return p.keep("rent_models", build)
+    f = p.features().join(_sides(spark, base_dir), "row_id")
+    train = f.where(F.col("side") == "train")
+    area, city, glob = RM.fit_encodings(train)
+    area, city = materialize(area, "rent-area-enc"), materialize(city, "rent-city-enc")
+    frame = materialize(RM.rent_frame(f, area, city, glob), "rent-frame")
+    inputs = materialize(RM.training_frame(train), "rent-training")
+    tr, te = frame.where(F.col("side") == "train"), frame.where(F.col("side") == "test")
+    fitted = {name: RM.fit_pipeline(inputs, estimator) for name, estimator in RM.estimators().items()}
+    rows = RM.select_rows([RM.regression_row(name, RM.predict(m, tr), RM.predict(m, te)) for name, m in fitted.items()], prefer_last=True)
+    chosen = next(r[0] for r in rows if r[5])
+    RM.save_bundle(path, fitted[chosen], area, city, glob, p.category_codes(), chosen)
+    spark.createDataFrame(rows, RENT_REPORT).coalesce(1).write.parquet(f"{path}/report")
+    weights = fitted[chosen].stages[-1].featureImportances.toArray().tolist()
+    total = sum(weights) or 1.0
+    largest = sorted(((w / total, name) for name, w in zip(RM.RENT_FEATURES, weights)), key=lambda x: (-x[0], x[1]))
+    spark.createDataFrame([(n, name, w) for n, (w, name) in enumerate(largest, 1)], IMPORTANCES).coalesce(1).write.parquet(f"{path}/importances")
+
+
+def rent_bundle(spark: SparkSession, base_dir: str) -> str:
+    """The folder of the rent model trained on the present listings and outlets; trains it if there is none."""
+    return trained(spark, base_dir, "rent", LISTING_TABLES, lambda path: _train_rents(spark, base_dir, path))
 
 
 def train_rent_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forest and boosted rent models compared on a held-out fifth; one is selected and saved."""
-    rows = _rent_models(spark, base_dir)["rows"]
-    return spark.createDataFrame(
-        [(r[0], r[1], r[2], r[3], r[4], r[5]) for r in rows],
-        "model string, train_r2 double, test_r2 double, gap double, test_mae double, selected boolean")
+    """Forest and boosted rent models compared on a held-out fifth; one is selected and registered."""
+    return spark.read.schema(RENT_REPORT).parquet(f"{rent_bundle(spark, base_dir)}/report")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Importance of each rent-model feature, largest first."""
-    info = _rent_models(spark, base_dir)
-    imp = info["models"][info["chosen"]].stages[-1].featureImportances.toArray().tolist()
-    total = sum(imp) or 1.0
-    rows = sorted(zip(RM.RENT_FEATURES, [x / total for x in imp]), key=lambda t: (-t[1], t[0]))
-    return spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(rows)],
-                                 "position int, feature string, importance double")
+    """Importance of each feature of the registered rent model, largest first."""
+    return spark.read.schema(IMPORTANCES).parquet(f"{rent_bundle(spark, base_dir)}/importances")
 
 
 def _bundle(spark, base_dir):
-    info = _rent_models(spark, base_dir)
-    return RM.load_bundle(spark, info["path"])
+    return RM.load_bundle(spark, rent_bundle(spark, base_dir))
 
 
 def score_listing_rents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +286,7 @@ def cross_validate_rent(spark: SparkSession, base_dir: str, folds: int = 5) -> D
     def score(family: str, fold: int) -> float | None:
         tr, te = f.where(F.col("fold") != fold), f.where(F.col("fold") == fold)
         area, city, glob = RM.fit_encodings(tr)
-        model = RM.fit_pipeline(materialize(RM.rent_frame(tr, area, city, glob), "cv-fold"), RM.estimators()[family])
+        model = RM.fit_pipeline(materialize(RM.training_frame(tr), "cv-fold"), RM.estimators()[family])
         return RM.log_r2(RM.predict(model, RM.rent_frame(te, area, city, glob)), "actual_rent", "predicted")
 
     fits = [(family, fold) for family in ("forest", "boosted") for fold in range(1, folds + 1)]

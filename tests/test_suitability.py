@@ -1,7 +1,10 @@
 """Interpolated rows lie between close rows of a class, and the classifier is right often enough."""
 
+from collections import Counter
+
 import numpy as np
 
+from nestwise.ml import labels
 from nestwise.plans import preparation, suitability
 
 
@@ -46,3 +49,25 @@ def test_approximate_quartiles_are_close_in_rank(spark, data_root):
             low, high = np.searchsorted(own, value), np.searchsorted(own, value, "right") - 1
             exact, slack = q * (len(own) - 1), max(1, 0.01 * len(own))
             assert value in own and low - slack <= exact <= high + slack
+
+
+def test_folds_are_exact_within_each_class(spark):
+    rows = spark.range(1003).selectExpr("id * 7 AS row_id", "cast(pmod(xxhash64(id), 10) > 6 AS int) AS class")
+    found = [{r.row_id: r.fold for r in labels.exact_folds(rows.repartition(n), 5, "class").collect()} for n in (1, 9)]
+    assert found[0] == found[1] and len(found[0]) == 1003
+    kinds = {r.row_id: r["class"] for r in rows.collect()}
+    for kind in (0, 1):
+        sizes = Counter(fold for row, fold in found[0].items() if kinds[row] == kind)
+        assert set(sizes) == set(range(1, 6)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_boosted_classifiers_beat_the_largest_class(spark, data_root, monkeypatch):
+    monkeypatch.setattr(suitability, "SETTINGS", {"baseline": (4, 0.7), "final": (5, 0.75)})  # fewer rounds, to be quick
+    base = f"{data_root}/sf0.001"
+    rows = suitability.cross_validate_suitability(spark, base, folds=3).collect()
+    sizes = Counter(r["class"] for r in suitability.labelled_rows(spark, base).where("side = 'train'").collect())
+    for setting in ("baseline", "final"):
+        own = {r.fold: r for r in rows if r.setting == setting}
+        assert set(own) == {0, 1, 2, 3} and own[0].scored == sum(own[n].scored for n in (1, 2, 3)) == sizes.total()
+        assert own[0].accuracy > max(sizes.values()) / sizes.total() and own[0].std_accuracy >= 0
+        assert abs(own[0].accuracy - sum(own[n].accuracy for n in (1, 2, 3)) / 3) < 1e-12
