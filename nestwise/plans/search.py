@@ -140,9 +140,9 @@ def answer_searches(spark: SparkSession, base_dir: str) -> DataFrame:
                                         read_raw(spark, base_dir, "area_coords"), pr.summary())
     ranked = ranking.rank_areas(resolved, pr.summary())
     named = e.select(F.col("search_id").alias("request_id"), F.lower(F.col("area")).alias("named_area"))
-    best = ranking.best_area(ranked, named)
-    r_counts = ranked.groupBy("request_id").agg(F.count(F.lit(1)).alias("answers"))
-    r_ans = r_counts.join(best.select("request_id", F.col("area").alias("answer")), "request_id", "left")
+    first = F.struct(~F.coalesce(F.col("area") == F.col("named_area"), F.lit(False)), "rank")
+    r_ans = ranked.join(named, "request_id", "left").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.min_by("area", first).alias("answer"))
     # comparison: the best-scored compared area, ties to the lower position.
     sets = C.comparison_sets(reqs["comparison"], pr.summary())
     compared = C.compare_areas(sets, reqs["comparison"], pr.summary())

@@ -14,6 +14,7 @@ from nestwise.operators import travel as TR
 from nestwise.operators.summaries import area_summary_by_area as _by_area
 from nestwise.operators.text import Vocabulary, comparison_sides, extract_budget, normalize_text
 from nestwise.plans.prepared import LISTING_TABLES, prepared
+from nestwise.session import materialize
 from nestwise.sources.tables import read_raw, scan_travel_log, table_path
 
 COMPARED = (*LISTING_TABLES, "compare_requests", "vocabulary")
@@ -28,10 +29,7 @@ def _ranked_with_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build():
         req = _raw(spark, base_dir, "rank_requests")
-        ranked = ranking.rank_areas(req, p.summary())
-        cities = req.select("request_id", norm_key(F.col("city")).alias("city"), "lang", "search_query")
-        from nestwise.session import materialize
-        return materialize(ranked.join(cities, "request_id", "left"), "ranked")
+        return materialize(ranking.rank_areas(req, p.summary(), carry=("lang",)), "ranked")
     return p.keep("ranked", build, (*LISTING_TABLES, "rank_requests"))
 
 
@@ -160,7 +158,6 @@ def _sets(spark, base_dir) -> DataFrame:
 
     def build():
         req = _raw(spark, base_dir, "compare_requests")
-        from nestwise.session import materialize
         return materialize(C.comparison_sets(req, p.summary(), _comparison_pairs(spark, base_dir, req)), "sets")
     return p.keep("comparison_sets", build, COMPARED)
 
@@ -216,7 +213,6 @@ def _matches(spark, base_dir) -> DataFrame:
         budget = req.select("request_id", extract_budget(F.col("search_query")).alias("__tb"))
         choices = choices.join(budget, "request_id", "left") \
             .withColumn("max_price", F.coalesce(F.col("__tb"), F.col("max_price"))).drop("__tb")
-        from nestwise.session import materialize
         return materialize(FD.match_outlets(choices, p.clean_outlets()), "food-matches")
     return p.keep("food_matches", build, ("outlets", "food_requests"))
 
