@@ -23,6 +23,8 @@ SEGMENT_FEATURES = [
     "police_station_count", "traffic_code", "congestion_index", "distance_km", "risk_index", "traffic_score",
 ]
 DENSITY_FEATURES = [*SEGMENT_FEATURES, "overall_score", "accessibility_score"]
+#: Name of the rent model in the register; a new number when its settings change, so that older ones are not used.
+RENT_MODEL = "rent-2"
 RENT_REPORT = "model string, train_r2 double, test_r2 double, gap double, test_mae double, selected boolean"
 IMPORTANCES = "position int, feature string, importance double"
 SEGMENT_NAMES = ["Budget-friendly", "Balanced", "Premium"]
@@ -225,7 +227,7 @@ def _train_rents(spark: SparkSession, base_dir: str, path: str) -> None:
 
 def rent_bundle(spark: SparkSession, base_dir: str) -> str:
     """The folder of the rent model trained on the present listings and outlets; trains it if there is none."""
-    return trained(spark, base_dir, "rent", LISTING_TABLES, lambda path: _train_rents(spark, base_dir, path))
+    return trained(spark, base_dir, RENT_MODEL, LISTING_TABLES, lambda path: _train_rents(spark, base_dir, path))
 
 
 def train_rent_model(spark: SparkSession, base_dir: str) -> DataFrame:
