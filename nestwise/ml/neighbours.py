@@ -66,13 +66,24 @@ class SearchTree:
             self.low[node] = self.low[2 * node:2 * node + 2].min(axis=0)
             self.high[node] = self.high[2 * node:2 * node + 2].max(axis=0)
 
+    def gap(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The distance of each point from the box of its node; infinite if that is empty."""
+        gap = np.maximum(np.maximum(self.low[node] - points, points - self.high[node]), 0)
+        return np.sqrt((gap ** 2).sum(axis=1))
+
+    def filled_leaf(self, points: np.ndarray) -> np.ndarray:
+        """A leaf close to each point that is not empty."""
+        node = np.ones(len(points), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + (self.gap(points, 2 * node + 1) < self.gap(points, 2 * node))
+        return node
+
     def reached(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(point, leaf) for every leaf whose box lies within the radius of a point."""
         who, node = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(self.depth):
             who, node = np.repeat(who, 2), np.stack([2 * node, 2 * node + 1], axis=1).ravel()
-            gap = np.maximum(np.maximum(self.low[node] - points[who], points[who] - self.high[node]), 0)
-            near = np.sqrt((gap ** 2).sum(axis=1)) <= radius[who] * (1 + 1e-9)
+            near = self.gap(points[who], node) <= radius[who] * (1 + 1e-9)
             who, node = who[near], node[near]
         return who, node
 
@@ -191,6 +202,28 @@ def nearest_neighbours(rows: DataFrame, k: int = 5, reach: float = 1.0, leaf_siz
     return rows.join(near, "z").select("row_id", "z", F.concat(itself, F.slice(F.sort_array(others), 1, k - 1)).alias("near"))
 
 
+def nearest_among(asked: DataFrame, others: DataFrame, leaf_size: int = 1000) -> DataFrame:
+    """For every row of ``asked`` (row_id, z), the closest row of ``others``: row_id, distance, nearest_id.
+
+    Of equally close rows, the one with the smallest id counts.  Without ``others`` there is no result.
+    """
+    points, tree = index_points(distinct_points(others, 1), leaf_size)
+    if tree.low is None:
+        return asked.sparkSession.createDataFrame([], "row_id long, distance double, nearest_id long")
+
+    @F.arrow_udf("long")
+    def home(z: pa.Array) -> pa.Array:
+        return pa.array(tree.filled_leaf(matrix(z)) if len(z) else [], pa.int64())
+
+    schema = "vector long, distance double, ids array<long>"
+    asked = materialize(asked.select(F.col("row_id").alias("vector"), "z", home("z").alias("leaf")), "asked-points")
+    known = materialize(meet(asked, points, lambda v, p: closest(v, p, 1), schema), "filled-leaf")
+    away = visits(asked.join(known.select("vector", "distance"), "vector"), tree, F.col("distance")).drop("distance")
+    found = known.unionByName(meet(away, points, lambda v, p: closest(v, p, 1), schema))
+    best = found.groupBy("vector").agg(F.min(F.struct("distance", F.get("ids", F.lit(0)).alias("nearest_id"))).alias("best"))
+    return best.select(F.col("vector").alias("row_id"), "best.*")
+
+
 def density_flags(near: DataFrame, eps: float, k: int = 5) -> DataFrame:
     """row_id, z, core and outlier_flag of every row of ``nearest_neighbours``.
 

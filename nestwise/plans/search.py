@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestwise.operators import text as TX
+from nestwise.operators.common import with_positions
+from nestwise.operators.keywords import count_unknown_words
 from nestwise.plans.prepared import prepared
 from nestwise.sources.tables import read_raw
 
@@ -158,3 +160,10 @@ def answer_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     out = e.select("search_id", "intent").join(answers, "search_id", "left")
     return out.select("search_id", "intent", F.coalesce(F.col("answers"), F.lit(0)).cast("long").alias("answers"),
                       "answer")
+
+
+def find_unknown_search_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that people search with and the vocabulary doesn't know, most used first."""
+    keywords = [r.keyword for r in read_raw(spark, base_dir, "vocabulary").select("keyword").dropna().distinct().collect()]
+    words = count_unknown_words(normalize_search_text(spark, base_dir), keywords)
+    return with_positions(words, [F.desc("searches"), F.asc("word")]).select("position", "word", "searches", "first_search_id")
