@@ -118,9 +118,7 @@ def export_ranked_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest area centroid of each ranking request's map point."""
-    out = RQ.nearest_area(_raw(spark, base_dir, "rank_requests").select("request_id", "map_lat", "map_lon"),
-                          _raw(spark, base_dir, "area_coords"))
-    return out.select("request_id", F.col("area_city").alias("city"), F.col("nearest").alias("area"), "distance")
+    return RQ.nearest_area(_raw(spark, base_dir, "rank_requests"), _raw(spark, base_dir, "area_coords"))
 
 
 def resolve_landmarks(spark: SparkSession, base_dir: str) -> DataFrame:
