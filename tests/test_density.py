@@ -47,6 +47,23 @@ def test_neighbours_flags_and_groups(spark, points):
     assert NB.count_clusters(flags, eps, leaf_size=40) == len(set(label[core]))
 
 
+def test_points_are_not_sent_to_many_leaves(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    z, ids = rng.random((4000, 6)).round(2), rng.permutation(4000)
+    sent, visits = [], NB.visits
+
+    def counted(*args):
+        away = visits(*args)
+        sent.append(away.count())
+        return away
+
+    monkeypatch.setattr(NB, "visits", counted)
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, z)], "row_id long, z array<double>")
+    found = {r.row_id: [tuple(n) for n in r.near] for r in NB.nearest_neighbours(rows).collect()}
+    assert found == brute(ids, z)[1]
+    assert sum(sent) < len(ids)
+
+
 def test_few_and_no_rows(spark):
     schema = "row_id long, z array<double>"
     two = NB.nearest_neighbours(spark.createDataFrame([(1, [0.0]), (2, [3.0])], schema))
