@@ -31,10 +31,14 @@ from nestwise.session import checkpoint_root
 from nestwise.sources.tables import SCHEMAS, read_raw, table_path, table_states
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 30  # of files that one batch reads
+
+
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Files of a table as they arrive; those that wait are read together, as every batch also looks back at earlier ones."""
     # The source watches a glob so a table stored as one file or as a folder of files both work.
     path = table_path(base_dir, name)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch) \
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES) \
         .parquet(path[:-1] + "[" + path[-1] + "]")
 
 

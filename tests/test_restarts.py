@@ -3,6 +3,7 @@
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from nestwise.ml.register import trained
 from nestwise.operators.comparison import comparison_sets
@@ -44,6 +45,23 @@ def test_listing_stream_goes_on_and_merges_late_copies(spark, data_root, tmp_pat
     assert listings.where("row_id > 9000000000000000").count() == 0
 
 
+@pytest.mark.parametrize("job, name, key, written", [
+    (jobs.stream_area_summary, "listings", "row_id", "summary_updates"),
+    (jobs.stream_search_routing, "searches", "search_id", "routed"),
+    (jobs.stream_rank_requests, "rank_requests", "request_id", "ranked"),
+])
+def test_waiting_files_are_read_together(spark, data_root, tmp_path, job, name, key, written):
+    (tmp_path / f"{name}.parquet").mkdir()
+    for other in {"listings", "outlets", "vocabulary", "area_coords"} - {name}:
+        shutil.copyfile(f"{data_root}/sf0.001/{other}.parquet", tmp_path / f"{other}.parquet")
+    for n in range(3):
+        arrive(spark, data_root, tmp_path, name, key, n)
+    ok, message = same_rows(map(tuple, job(spark, str(tmp_path)).collect()), map(tuple, job(spark, f"{data_root}/sf0.001").collect()))
+    assert ok, message
+    root = jobs.stream_folder(spark, str(tmp_path), name)
+    assert spark.read.parquet(f"{root}/{written}").select("batch").distinct().count() == 1
+
+
 def test_searches_delivered_again_after_a_restart_are_dropped(spark, data_root, tmp_path):
     (tmp_path / "searches.parquet").mkdir()
     for name in ("vocabulary", "area_coords"):
