@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nestwise.functions.columns import norm_key, parse_number, round_even, rupees, title_case
+from nestwise.functions.columns import WS_CHARACTERS, norm_key, parse_number, round_even, rupees, strip_ws, title_case
 from nestwise.functions.scoring import DASHBOARD, WEB, affordability, commute_score, food_score, weighted_score
-from nestwise.operators.cleaning import iqr_fences
+from nestwise.operators.cleaning import iqr_fences, listing_reject_reason, normalize_listing_fields
 from nestwise.operators.features import risk_scores
 from nestwise.operators.text import comparison_sides, extract_budget, normalize_text
 from nestwise.operators.travel import estimate_minutes, MODE_FACTORS
+from nestwise.sources.tables import NUMERIC_TEXT_COLUMNS, SCHEMAS
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -29,6 +30,20 @@ def test_norm_key_strips_collapses_and_nulls(spark):
     assert one(spark, norm_key, "   ") is None
 
 
+def test_every_kind_of_space_is_stripped_and_no_other_character(spark):
+    texts = [f"{chr(n)}a b{chr(n)}" for n in range(1, 0x3100)]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", strip_ws("v").alias("r")).collect()
+    assert all(r.r == r.v.strip() for r in rows)
+    assert sum(r.r == "a b" for r in rows) == len(WS_CHARACTERS)
+
+
+def test_number_cells_are_parsed_once_under_a_filter(spark, tmp_path, capsys):
+    spark.createDataFrame([], SCHEMAS["listings"]).write.parquet(str(tmp_path / "listings"))
+    raw = spark.read.schema(SCHEMAS["listings"]).parquet(str(tmp_path / "listings"))
+    normalize_listing_fields(raw).where(listing_reject_reason().isNull()).explain("formatted")
+    assert capsys.readouterr().out.count("RLIKE") == len(NUMERIC_TEXT_COLUMNS)
+
+
 def test_title_case_matches_python_title(spark):
     for raw in ["OMX Road", "J.P. Extension", "st. ambel cross", "  kalv  colony", "2bhk flat"]:
         assert one(spark, title_case, raw) == raw.title()
