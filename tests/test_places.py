@@ -1,6 +1,7 @@
 """Nearest areas and food matches against plain loops over every pair, with areas large enough to be split."""
 
 import math
+import shutil
 from collections import defaultdict
 
 from nestwise.operators import food
@@ -47,3 +48,14 @@ def test_large_areas_are_split_and_keep_their_matches(spark, monkeypatch):
         expected += [(request, n, o[0], *o[3:]) for n, o in enumerate(sorted(found, key=lambda o: (-o[7], o[6], o[0])), 1)]
     ok, message = same_rows([tuple(r) for r in food.match_outlets(asked, offered).collect()], expected)
     assert ok, message
+
+
+def test_matches_are_summed_up_without_being_sorted_or_written(spark, data_root, tmp_path, monkeypatch):
+    for name in ("outlets", "food_requests"):
+        shutil.copyfile(f"{data_root}/sf0.01/{name}.parquet", tmp_path / f"{name}.parquet")
+    matches = serving.search_food(spark, f"{data_root}/sf0.01")
+    monkeypatch.setattr(food, "with_positions", None)
+    for job, summed in ((serving.food_stats, food.food_stats), (serving.top_cuisines, food.top_cuisines)):
+        expected = [tuple(r) for r in summed(matches).collect()]
+        ok, message = same_rows([tuple(r) for r in job(spark, str(tmp_path)).collect()], expected)
+        assert ok and expected, message
