@@ -71,3 +71,14 @@ def test_few_and_no_rows(spark):
     assert {r.outlier_flag for r in NB.density_flags(two, 9.0).collect()} == {1}
     none = NB.nearest_neighbours(spark.createDataFrame([], schema))
     assert none.collect() == [] and NB.count_clusters(NB.density_flags(none, 1.0), 1.0) == 0
+
+
+def test_large_tables_get_larger_leaves_instead_of_more(spark, points, monkeypatch):
+    monkeypatch.setattr(NB, "LEAVES", 4)
+    monkeypatch.setattr(NB, "VISITORS", 10)
+    ids, z = points
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, z)], "row_id long, z array<double>")
+    dealt, _ = NB.index_points(NB.distinct_points(rows, 5), leaf_size=10)
+    assert dealt.select("leaf").distinct().count() <= 4
+    found = {r.row_id: [tuple(n) for n in r.near] for r in NB.nearest_neighbours(rows, leaf_size=10).collect()}
+    assert found == brute(ids, z)[1]
