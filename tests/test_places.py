@@ -59,3 +59,14 @@ def test_matches_are_summed_up_without_being_sorted_or_written(spark, data_root,
         expected = [tuple(r) for r in summed(matches).collect()]
         ok, message = same_rows([tuple(r) for r in job(spark, str(tmp_path)).collect()], expected)
         assert ok and expected, message
+
+
+def test_best_value_is_found_without_listing_all_matches(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.01"
+    expected = [tuple(r) for r in food.best_value(serving.search_food(spark, base)).collect()]
+    monkeypatch.setattr(food, "PART", 40)
+    monkeypatch.setattr(food, "FIRST_LOOK", 3)
+    monkeypatch.setattr(food, "matching_outlets", None)
+    monkeypatch.setattr(serving, "_matches", None)
+    ok, message = same_rows([tuple(r) for r in serving.best_value_outlets(spark, base).collect()], expected)
+    assert ok and expected, message
