@@ -82,3 +82,15 @@ def test_large_tables_get_larger_leaves_instead_of_more(spark, points, monkeypat
     assert dealt.select("leaf").distinct().count() <= 4
     found = {r.row_id: [tuple(n) for n in r.near] for r in NB.nearest_neighbours(rows, leaf_size=10).collect()}
     assert found == brute(ids, z)[1]
+
+
+def test_only_asked_rows_look_for_neighbours(spark, points, monkeypatch):
+    ids, z = points
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, z)], "row_id long, z array<double>")
+    asked = rows.where("row_id % 7 = 0")
+    looking, meet = [], NB.meet
+    monkeypatch.setattr(NB, "meet", lambda visitors, *rest: looking.append(visitors.count()) or meet(visitors, *rest))
+    found = {r.row_id: [tuple(n) for n in r.near] for r in NB.nearest_neighbours(rows, leaf_size=40, asked=asked).collect()}
+    expected = brute(ids, z)[1]
+    assert found == {i: expected[i] for i in ids.tolist() if i % 7 == 0}
+    assert looking[0] <= len(found)
